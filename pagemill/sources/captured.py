@@ -45,3 +45,20 @@ def stored_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def image_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "image_records")
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one captured table as a stream of files landing in its folder.
+
+    A table stored as a folder of Parquet files is streamed file by file; a
+    table stored as one Parquet file is picked out of its parent folder."""
+    import os
+    schema = schemas.TABLES[name]
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(root, name)
+    local = path[len("file://"):] if path.startswith("file://") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
