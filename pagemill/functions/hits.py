@@ -14,7 +14,7 @@ The rules follow the source job exactly:
 * the file name is the text after the last ``/`` and the extension is ``.``
   plus the text after the last ``.`` of the whole URL, case kept.
 
-A hit that breaks a rule is malformed; :func:`malformed_reason` names the
+A hit that breaks a rule is malformed; :func:`parse_items` names the
 first broken rule so it can be quarantined instead of failing the job.
 """
 
@@ -55,38 +55,28 @@ def _string(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def data_array(hit: Column) -> Column:
-    return F.try_variant_get(hit, "$.data", "array<variant>")
-
-
-def first_data(hit: Column) -> Column:
-    return F.get(data_array(hit), 0)
-
-
-def links_array(hit: Column) -> Column:
-    return F.try_variant_get(hit, "$.links", "array<variant>")
+def has_key(obj: Column, key: str) -> Column:
+    return _get(obj, f"$.{key}").isNotNull()
 
 
-def image_links(hit: Column) -> Column:
-    return F.filter(links_array(hit), lambda l: _string(l, "$.render") == F.lit("image"))
+def date_parts(text: Column) -> Column:
+    """The six numbers of an accepted date text as strings, null otherwise."""
+    return F.when(text.rlike(DATE_PATTERN), F.split(text, "[-:TtZz]"))
 
 
-def has_key(obj: Column, key: str) -> Column:
-    return _get(obj, f"$.{key}").isNotNull()
+def date_from_parts(parts: Column) -> Column:
+    """UTC instant from :func:`date_parts`, null for impossible dates."""
+    year = F.get(parts, 0).cast("int")
+    stamp = F.try_make_timestamp(
+        year, F.get(parts, 1).cast("int"), F.trim(F.get(parts, 2)).cast("int"),
+        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.get(parts, 5).cast("decimal(8,6)"),
+        F.lit("UTC"))
+    return F.when(year >= 1, stamp)
 
 
 def parse_date(text: Column) -> Column:
     """UTC instant for an accepted date text, null otherwise (bad or impossible)."""
-    m = [F.regexp_extract(text, DATE_PATTERN, i) for i in range(1, 7)]
-    matched = text.rlike(DATE_PATTERN)
-    stamp = F.try_make_timestamp(
-        m[0].cast("int"), m[1].cast("int"), F.trim(m[2]).cast("int"),
-        m[3].cast("int"), m[4].cast("int"), m[5].cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(matched & (m[0].cast("int") >= 1), stamp)
-
-
-def image_href(hit: Column) -> Column:
-    return _string(F.get(image_links(hit), 0), "$.href")
+    return date_from_parts(date_parts(text))
 
 
 def file_name(href: Column) -> Column:
@@ -97,46 +87,67 @@ def file_extension(href: Column) -> Column:
     return F.concat(F.lit("."), F.substring_index(href, ".", -1))
 
 
-def description(d: Column) -> Column:
-    return F.when(has_key(d, "description"), _string(d, "$.description")).otherwise(
-        F.lit(MISSING_DESCRIPTION))
-
-
-def item_id_if_string(d: Column) -> Column:
-    value = _get(d, "$.item_id")
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"), _string(value))
-
-
-def malformed_reason(hit: Column) -> Column:
-    """First broken rule for a hit, null for a well-formed one."""
-    data = data_array(hit)
-    d = F.get(data, 0)
-    links = links_array(hit)
-    chosen = image_links(hit)
-    date_text = _string(d, "$.date_created")
-    lacks_href = F.exists(chosen, lambda l: _get(l, "$.href").isNull())
-    return (
-        F.when(data.isNull() | (F.size(data) < 1), F.lit(NO_DATA))
-        .when(~has_key(d, "item_id"), F.lit(NO_ITEM_ID_KEY))
-        .when(~has_key(d, "title"), F.lit(NO_TITLE_KEY))
-        .when(~has_key(d, "date_created"), F.lit(NO_DATE_KEY))
-        .when(parse_date(date_text).isNull(), F.lit(BAD_DATE))
-        .when(links.isNull(), F.lit(NO_LINKS))
-        .when(F.size(chosen) < 1, F.lit(NO_IMAGE_LINK))
-        .when(lacks_href | image_href(hit).isNull(), F.lit(NULL_HREF))
-    )
-
-
-def parsed_fields(hit: Column) -> list[Column]:
-    """The seven parsed columns of a hit, in the order the source declares them."""
-    d = first_data(hit)
-    href = image_href(hit)
-    return [
-        _string(d, "$.item_id").alias("item_id"),
-        _string(d, "$.title").alias("title"),
-        description(d).alias("description"),
-        parse_date(_string(d, "$.date_created")).alias("date_created"),
-        href.alias("image_href"),
-        file_name(href).alias("original_image_file_name"),
-        file_extension(href).alias("image_file_extension"),
-    ]
+def _carry(x: Column, names: list[str], **new: Column) -> Column:
+    return F.struct(*[x[n].alias(n) for n in names], *[c.alias(n) for n, c in new.items()])
+
+
+PARSED_FIELDS = ["item_id", "title", "description", "date_created", "image_href",
+                 "original_image_file_name", "image_file_extension"]
+
+
+def parse_items(items: Column, keep_item: bool = False) -> Column:
+    """Parse an ``array<variant>`` of hits into an array of structs with
+    ``hit_index``, ``reason`` (first broken rule, null when well formed),
+    ``string_item_id``, ``has_description`` and the seven parsed columns.
+
+    The rules run as a chain of ``transform`` stages so that every shared
+    piece (the data array, the first data element, the image links, the
+    date text) is computed once per hit, not once per rule that uses it."""
+    kept = ["item"] if keep_item else []
+    s1 = F.transform(items, lambda h, i: F.struct(
+        i.alias("hit_index"), h.alias("item"),
+        F.try_variant_get(h, "$.data", "array<variant>").alias("data"),
+        F.try_variant_get(h, "$.links", "array<variant>").alias("links")))
+    s2 = F.transform(s1, lambda x: _carry(
+        x, ["hit_index", "item", "data", "links"],
+        d0=F.get(x["data"], 0),
+        imgs=F.filter(x["links"], lambda l: _string(l, "$.render") == F.lit("image"))))
+    s3 = F.transform(s2, lambda x: _carry(
+        x, ["hit_index", "item", "links", "d0", "imgs"],
+        has_data=x["data"].isNotNull() & (F.size(x["data"]) >= 1),
+        date_text=_string(x["d0"], "$.date_created"),
+        href=_string(F.get(x["imgs"], 0), "$.href"),
+        lacks_href=F.exists(x["imgs"], lambda l: _get(l, "$.href").isNull())))
+    s4 = F.transform(s3, lambda x: _carry(
+        x, ["hit_index", "item", "links", "d0", "imgs", "has_data", "href", "lacks_href"],
+        date_created=parse_date(x["date_text"])))
+
+    def final(x: Column) -> Column:
+        d0 = x["d0"]
+        item_id_value = _get(d0, "$.item_id")
+        reason = (
+            F.when(~x["has_data"], F.lit(NO_DATA))
+            .when(item_id_value.isNull(), F.lit(NO_ITEM_ID_KEY))
+            .when(~has_key(d0, "title"), F.lit(NO_TITLE_KEY))
+            .when(~has_key(d0, "date_created"), F.lit(NO_DATE_KEY))
+            .when(x["date_created"].isNull(), F.lit(BAD_DATE))
+            .when(x["links"].isNull(), F.lit(NO_LINKS))
+            .when(F.size(x["imgs"]) < 1, F.lit(NO_IMAGE_LINK))
+            .when(x["lacks_href"] | x["href"].isNull(), F.lit(NULL_HREF)))
+        description = F.when(has_key(d0, "description"), _string(d0, "$.description")).otherwise(
+            F.lit(MISSING_DESCRIPTION))
+        return F.struct(
+            x["hit_index"].alias("hit_index"), *[x[k].alias(k) for k in kept],
+            reason.alias("reason"),
+            F.when(F.schema_of_variant(item_id_value) == F.lit("STRING"),
+                   _string(item_id_value)).alias("string_item_id"),
+            has_key(d0, "description").alias("has_description"),
+            _string(d0, "$.item_id").alias("item_id"),
+            _string(d0, "$.title").alias("title"),
+            description.alias("description"),
+            x["date_created"].alias("date_created"),
+            x["href"].alias("image_href"),
+            file_name(x["href"]).alias("original_image_file_name"),
+            file_extension(x["href"]).alias("image_file_extension"))
+
+    return F.transform(s4, final)

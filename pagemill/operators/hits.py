@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.functions import envelope as env
 from pagemill.functions import hits as rules
+from pagemill.functions import outcomes
 from pagemill.functions import urls
 from pagemill.operators import responses
 
@@ -13,29 +15,22 @@ PARSED_COLUMNS = ["item_id", "title", "description", "date_created", "image_href
                   "original_image_file_name", "image_file_extension"]
 
 
-def hit_struct(hit: Column, index: Column) -> Column:
-    """Everything the pipeline needs from one hit, as one struct: its index,
-    the first broken rule (null when well formed), the id when it is a JSON
-    string, and the seven parsed columns."""
-    return F.struct(
-        index.alias("hit_index"),
-        rules.malformed_reason(hit).alias("reason"),
-        rules.item_id_if_string(rules.first_data(hit)).alias("string_item_id"),
-        rules.has_key(rules.first_data(hit), "description").alias("has_description"),
-        *rules.parsed_fields(hit),
-    )
+def parsed_item_rows(page_responses: DataFrame, extra: list[str] | None = None,
+                     keep_item: bool = False) -> DataFrame:
+    """Every hit of every ok page answer (probes excluded), parsed, with the
+    response columns; not yet de-duplicated."""
+    extra = extra or []
+    ok = responses.with_outcome(page_responses.where(F.col("page_id").isNotNull() & (F.col("status") == 200)))
+    return (ok.where(F.col("outcome") == outcomes.OK)
+            .select("response_id", "run_id", "page_id", *extra,
+                    F.explode(rules.parse_items(env.items(env.body_variant(F.col("body"))), keep_item)).alias("_h"))
+            .select("response_id", "run_id", "page_id", *extra, "_h.*"))
 
 
 def hit_rows(page_responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every hit of every distinct ok page answer, well formed or not, with
     ``reason`` null for well-formed hits.  Extra response columns are kept."""
-    extra = extra or []
-    exploded = responses.exploded_items(page_responses, extra)
-    return (exploded
-            .select("response_id", "run_id", "page_id", *extra,
-                    hit_struct(F.col("item"), F.col("hit_index")).alias("_h"))
-            .select("response_id", "run_id", "page_id", *extra, "_h.*")
-            .dropDuplicates(["response_id", "hit_index"]))
+    return parsed_item_rows(page_responses, extra).dropDuplicates(["response_id", "hit_index"])
 
 
 def parsed_hits(page_responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -62,13 +57,10 @@ def quarantine_malformed_hits(page_responses: DataFrame) -> DataFrame:
 
 def quarantined_hits_with_json(page_responses: DataFrame) -> DataFrame:
     """Rejected hits with their raw JSON, the shape written to a quarantine table."""
-    exploded = responses.exploded_items(page_responses)
-    return (exploded
-            .select("response_id", "run_id", "page_id", "hit_index",
-                    rules.malformed_reason(F.col("item")).alias("reason"),
-                    rules.item_id_if_string(rules.first_data(F.col("item"))).alias("item_id"),
-                    F.to_json("item").alias("item_json"))
+    return (parsed_item_rows(page_responses, keep_item=True)
             .where(F.col("reason").isNotNull())
+            .select("response_id", "run_id", "page_id", "hit_index", F.col("string_item_id").alias("item_id"),
+                    "reason", F.to_json("item").alias("item_json"))
             .dropDuplicates(["response_id", "hit_index"]))
 
 

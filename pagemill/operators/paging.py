@@ -155,13 +155,16 @@ def choose_sampling_factor(probe_totals: DataFrame, budget: int = REQUESTS_PER_H
         found = F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, step)["hi"]
         return F.when(g(found) + extra <= b, found)
 
-    k0 = smallest(F.lit(0).cast("bigint"))
-    k1 = smallest(r)
-    limit = F.coalesce(k1, top + 1)
+    # Each bisection is computed once, as a column, and only referenced after.
+    bounds = usable.select("run_id", "total_hits", "page_size",
+                           q.alias("_q"), r.alias("_r"), top.alias("_top"),
+                           smallest(F.lit(0).cast("bigint")).alias("_k0"), smallest(r).alias("_k1"))
+    k0, k1, qc, rc = F.col("_k0"), F.col("_k1"), F.col("_q"), F.col("_r")
+    limit = F.coalesce(k1, F.col("_top") + 1)
     window = F.sequence(k0, F.greatest(k0, F.least(k0 + 63, limit - 1)))
-    candidates = F.filter(window, lambda k: (k < limit) & ((r == 0) | (F.pmod(q, k) != 0)))
+    candidates = F.filter(window, lambda k: (k < limit) & ((rc == 0) | (F.pmod(qc, k) != 0)))
     factor = F.when(k0.isNotNull(), F.coalesce(F.get(candidates, 0), k1))
-    chosen = usable.select("run_id", "total_hits", "page_size", factor.alias("_k"))
+    chosen = bounds.select("run_id", "total_hits", "page_size", factor.alias("_k"))
     return chosen.select(
         "run_id", F.col("_k").cast("int").alias("factor"),
         F.when(F.col("_k").isNotNull(), requests_for(

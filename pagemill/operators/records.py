@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagemill import schemas
 from pagemill.functions import envelope as env
+from pagemill.functions import hits as hit_rules
 from pagemill.functions import outcomes
 from pagemill.operators import hits as hit_ops
 from pagemill.operators import responses
@@ -27,7 +28,7 @@ def latest_page_contents(page_responses: DataFrame) -> DataFrame:
     per_row = rows.select(
         "run_id", "page_id", "response_id", "fetched_at", "outcome",
         F.when(is_ok, env.envelope_problem(envelope)).alias("envelope_problem"),
-        F.transform(env.items(envelope), lambda h, i: hit_ops.hit_struct(h, i)).alias("hits"),
+        hit_rules.parse_items(env.items(envelope)).alias("hits"),
     )
     order = F.struct("fetched_at", "response_id")
     return (per_row.groupBy("run_id", "page_id")

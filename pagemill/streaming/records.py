@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions import envelope as env
+from pagemill.functions import hits as hit_rules
 from pagemill.functions import outcomes
 from pagemill.operators import hits as hit_ops
 from pagemill.operators import responses
@@ -34,7 +35,7 @@ def parse_batch(batch: DataFrame, ingest_runs: DataFrame) -> tuple[DataFrame, Da
         "response_id", "run_id", "page_id",
         env.envelope_problem(envelope).alias("reason"),
         F.octet_length("body").cast("bigint").alias("size"),
-        F.transform(env.items(envelope), lambda h, i: hit_ops.hit_struct(h, i)).alias("hits"))
+        hit_rules.parse_items(env.items(envelope)).alias("hits"))
     bad_pages = parsed.where(F.col("reason").isNotNull()).select("response_id", "run_id", "page_id", "reason", "size")
     hits = (parsed.where(F.col("reason").isNull())
             .select("response_id", "run_id", "page_id", F.explode("hits").alias("_h"))
