@@ -63,49 +63,75 @@ def choose_downloads(records: DataFrame, asset_responses: DataFrame) -> DataFram
             .drop("url_download_id", "any_download_id"))
 
 
-def attach_asset_bytes(records: DataFrame, asset_responses: DataFrame) -> DataFrame:
-    """Attach to every record its download's outcome and bytes: the body for
-    ``ok``, empty bytes when retries ran out, null otherwise (``missing``
-    when no download exists)."""
-    chosen = choose_downloads(records, asset_responses)
+def download_outcomes(asset_responses: DataFrame) -> DataFrame:
+    """Outcome of every distinct download, narrow (no body)."""
+    return (asset_responses.select(
+        "download_id", outcomes.asset_outcome(F.col("status"), F.col("error")).alias("_outcome"))
+        .dropDuplicates(["download_id"]))
+
+
+def download_bodies(asset_responses: DataFrame) -> DataFrame:
+    """Bytes a kept download stores: the body when ok, empty when retries ran out."""
     outcome = outcomes.asset_outcome(F.col("status"), F.col("error"))
-    bodies = (asset_responses.select(
-        "download_id", outcome.alias("_outcome"),
+    return (asset_responses.select(
+        "download_id",
         F.when(outcome == outcomes.OK, F.col("body"))
-        .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))).alias("_bytes"))
+        .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))).alias("image_bytes"))
         .dropDuplicates(["download_id"]))
-    joined = chosen.join(bodies, "download_id", "left")
-    return (joined
+
+
+def attach_asset_outcomes(records: DataFrame, asset_responses: DataFrame) -> DataFrame:
+    """Add ``download_id`` and ``asset_outcome`` (``missing`` without a
+    download) to every record; no bytes move."""
+    chosen = choose_downloads(records, asset_responses)
+    return (chosen.join(download_outcomes(asset_responses), "download_id", "left")
             .withColumn("asset_outcome", F.when(F.col("download_id").isNull(), F.lit(MISSING))
                         .otherwise(F.col("_outcome")))
-            .withColumn("image_bytes", F.col("_bytes"))
-            .drop("_outcome", "_bytes"))
+            .drop("_outcome"))
+
+
+def attach_asset_bytes(records: DataFrame, asset_responses: DataFrame) -> DataFrame:
+    """Attach to every record its download's outcome and bytes: the body for
+    ``ok``, empty bytes when retries ran out, null otherwise (``missing``
+    when no download exists)."""
+    with_outcomes = attach_asset_outcomes(records, asset_responses)
+    return with_outcomes.join(download_bodies(asset_responses), "download_id", "left")
+
+
+def choose_object_records(with_outcomes: DataFrame) -> DataFrame:
+    """Per run and object URL, the record with the smallest (page_id,
+    hit_index); its download decides the object.  Narrow columns only."""
+    order = F.struct(-F.col("page_id"), -F.col("hit_index"))
+    return (with_outcomes.where(F.col("image_s3_url").isNotNull())
+            .groupBy("run_id", "image_s3_url")
+            .agg(F.max_by(F.struct("asset_outcome", "download_id"), order).alias("_c"))
+            .select("run_id", "image_s3_url", "_c.*"))
 
 
-def store_search_objects(with_bytes: DataFrame) -> DataFrame:
+def store_search_objects(with_outcomes: DataFrame, asset_responses: DataFrame) -> DataFrame:
     """One object per run and object URL: the record with the smallest
     (page_id, hit_index) among the run's records with that URL decides, and
-    only kept outcomes (ok, or retries ran out, stored empty) give an object."""
-    order = F.struct(-F.col("page_id"), -F.col("hit_index"))
-    chosen = (with_bytes.where(F.col("image_s3_url").isNotNull())
-              .groupBy("run_id", "image_s3_url")
-              .agg(F.max_by(F.struct("asset_outcome", "image_bytes"), order).alias("_c")))
+    only kept outcomes (ok, or retries ran out, stored empty) give an object.
+
+    The choice is made on narrow columns; bytes are joined only to the
+    chosen downloads."""
     url = F.col("image_s3_url")
-    return (chosen.where(outcomes.asset_kept(F.col("_c.asset_outcome")) & urls.object_url_valid(url))
+    chosen = (choose_object_records(with_outcomes)
+              .where(outcomes.asset_kept(F.col("asset_outcome")) & urls.object_url_valid(url)))
+    data = F.col("image_bytes")
+    return (chosen.join(download_bodies(asset_responses), "download_id", "left")
             .select("run_id", url.alias("s3_url"),
                     urls.object_bucket(url).alias("bucket"), urls.object_key(url).alias("key"),
-                    content.byte_length(F.col("_c.image_bytes")).alias("size"),
-                    content.sha256_hex(F.col("_c.image_bytes")).alias("sha256"),
-                    F.col("_c.image_bytes").alias("data")))
+                    content.byte_length(data).alias("size"), content.sha256_hex(data).alias("sha256"),
+                    data.alias("data")))
 
 
-def failed_object_records(with_bytes: DataFrame) -> DataFrame:
+def failed_object_records(with_outcomes: DataFrame) -> DataFrame:
     """Records whose download failed or was never made, or whose object URL
     is invalid: the ingestion stores nothing for them."""
     url = F.col("image_s3_url")
-    return with_bytes.where(
-        ~outcomes.asset_kept(F.col("asset_outcome")) | url.isNull() | ~urls.object_url_valid(url)
-    ).drop("image_bytes")
+    return with_outcomes.where(
+        ~outcomes.asset_kept(F.col("asset_outcome")) | url.isNull() | ~urls.object_url_valid(url))
 
 
 def duplicate_asset_bodies(asset_responses: DataFrame) -> DataFrame:
