@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagemill.functions import outcomes
 from pagemill.functions import urls
 from pagemill.operators import responses
+from pagemill.session import stage
 
 DEFAULT_SEARCH_BASE = "https://api.imgarchive.example/search"
 # Rate limit the search API states, in requests per hour.
@@ -203,7 +204,7 @@ def resume_stopped_run(ingest_runs: DataFrame, page_responses: DataFrame, search
     """Sampled pages of unfinished runs that still need a request, with the
     reason and URL; pages already answered for good never appear."""
     unfinished = ingest_runs.where(F.col("state").isin(*UNFINISHED_STATES))
-    totals = probe_search_totals(unfinished, page_responses)
+    totals = stage(probe_search_totals(unfinished, page_responses))
     planned = sampled_pages(totals).select("run_id", "page_id")
     latest = responses.latest_page_answers(responses.answers(
         page_responses.where(F.col("page_id").isNotNull())))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagemill import schemas
 from pagemill.functions import outcomes
 from pagemill.operators import responses
+from pagemill.session import stage
 
 SUCCEEDED = "succeeded"
 
@@ -81,7 +82,9 @@ def upsert_records(image_records: DataFrame, records: DataFrame, ingest_runs: Da
     page, hit) replaces all rows; existing rows of other or null ids stay,
     repeats included; new records with a null id are added."""
     runs = ingest_runs.where(F.col("state") == SUCCEEDED).select("run_id", "started_at")
-    new = records.join(runs, "run_id")
+    # The new records feed three branches; they are materialised once.
+    new = stage(records.join(runs, "run_id").select("run_id", "page_id", "hit_index", "started_at",
+                                                    *schemas.RECORD_COLUMNS))
     order = F.struct("started_at", "run_id", "page_id", "hit_index")
     cols = schemas.RECORD_COLUMNS
     winners = (new.where(F.col("item_id").isNotNull())

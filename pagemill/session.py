@@ -57,3 +57,13 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def stage(df):
+    """Materialise a DataFrame that a plan uses more than once.
+
+    The rows are written once to the shared checkpoint folder (a reliable
+    checkpoint, so a lost executor does not force recomputing the parse
+    behind them) and every later use reads them back."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
