@@ -30,10 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest label among itself and its neighbours, then the label of its
     label.  Labels only decrease and always name a node of the same
     component, so the fixpoint labels every node with its component's
-    minimum."""
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
+    minimum.  Each round is one checkpointed table carrying a ``changed``
+    flag, so the convergence test reads materialised rows only."""
+    both = _cut(edges.select("src", "dst")
+                .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                .distinct())
     labels = _cut(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
                   .withColumnRenamed("src", "node"))
     for _ in range(MAX_ROUNDS):
@@ -41,15 +42,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
                   .groupBy("src").agg(F.min("label").alias("_n"))
                   .withColumnRenamed("src", "node"))
         merged = (labels.join(spread, "node", "left")
-                  .select("node", F.least("label", F.coalesce("_n", "label")).alias("label")))
+                  .select("node", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("_n", "label")).alias("label")))
         jumped = (merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
                               "label", "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
+        round_ = _cut(jumped.withColumn("changed", F.col("label") != F.col("_old")).drop("_old"))
+        labels = round_.select("node", "label")
+        if round_.where("changed").limit(1).count() == 0:
             break
     return labels
 

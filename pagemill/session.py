@@ -67,3 +67,28 @@ def stage(df):
     behind them) and every later use reads them back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (object writes, HTTP fetches, the
+    ordered scan of a stream, stateful stream operators) call this; when the
+    package is already installed on the executors the shipped copy is just
+    a second path entry.  The archive is written next to the checkpoints when
+    they are local, else beside the driver's other files."""
+    import shutil
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = local_path(checkpoint_root(spark)) or tempfile.mkdtemp(prefix="pagemill-code-")
+    folder = os.path.join(base, f"code-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, "pagemill"), "zip",
+                                  os.path.dirname(package_dir), os.path.basename(package_dir))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)

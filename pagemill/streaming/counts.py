@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from pagemill.operators import responses
 from pagemill.operators.runs import utc_hour
-from pagemill.session import checkpoint_root, scratch_path
+from pagemill.session import checkpoint_root, scratch_path, ship_package
 from pagemill.sources import captured
 from pagemill.streaming.common import batch_path, run_until_caught_up, write_batch
 
@@ -39,6 +39,7 @@ def _flag_late(rows: DataFrame, carried_max: int | None, lateness: dt.timedelta)
     fetched_at of all rows captured strictly earlier (this batch and before).
     Instants are compared as epoch microseconds, whatever the session zone."""
     spark = rows.sparkSession
+    ship_package(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keyed = rows.withColumn("_f", F.unix_micros("fetched_at")).withColumn("_c", F.unix_micros("captured_at"))
     # The range boundaries come from sampling, so the partitioned rows are

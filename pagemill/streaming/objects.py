@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pagemill.functions import content, outcomes, urls
 from pagemill.operators import records as record_ops
-from pagemill.session import scratch_path
+from pagemill.session import scratch_path, ship_package
 from pagemill.sinks.objects import write_objects
 from pagemill.sources import captured
 from pagemill.streaming.common import latest_per_key, run_until_caught_up, write_batch
@@ -59,6 +59,7 @@ def _keep_better_choice(key, batches, state):
 
 def objects_from_downloads(spark: SparkSession, root: str, store_uri: str, out_dir: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    ship_package(spark)
     chosen = chosen_records(record_ops.search_records(captured.page_responses(spark, root),
                                                       captured.ingest_runs(spark, root)))
     downloads = captured.read_stream(spark, root, "asset_responses", max_files_per_trigger).dropDuplicates(
