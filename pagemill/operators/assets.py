@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pagemill.functions import content
 from pagemill.functions import outcomes
 from pagemill.functions import urls
-from pagemill.operators import responses
 
 MISSING = "missing"
 
