@@ -8,8 +8,7 @@ SELECT DISTINCT download_id, run_id, item_id, url, {ASSET_OUTCOME} AS asset_outc
        CAST(coalesce(octet_length(body), 0) AS BIGINT) AS size
 FROM asset_responses"""
 
-_WITH_BYTES = f"""{RECORDS},
-dl AS (SELECT DISTINCT download_id, run_id, item_id, url, fetched_at, status, error, body FROM asset_responses),
+BYTES_ONLY = """dl AS (SELECT DISTINCT download_id, run_id, item_id, url, fetched_at, status, error, body FROM asset_responses),
 choice AS (
   SELECT * FROM (
     SELECT x.run_id, x.page_id, x.hit_index, d.download_id,
@@ -26,18 +25,23 @@ with_bytes AS (
   FROM records x LEFT JOIN choice c USING (run_id, page_id, hit_index)
   LEFT JOIN dl d ON d.download_id = c.download_id)"""
 
+_WITH_BYTES = f"""{RECORDS},
+{BYTES_ONLY}"""
+
 ATTACH_ASSET_BYTES = f"""
 WITH {_WITH_BYTES}
 SELECT run_id, page_id, CAST(hit_index AS INT) AS hit_index, item_id, asset_outcome, image_bytes FROM with_bytes"""
 
-_OBJECTS = f"""{_WITH_BYTES},
-chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, image_s3_url ORDER BY page_id, hit_index) AS rn
+OBJECTS_ONLY = f"""chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, image_s3_url ORDER BY page_id, hit_index) AS rn
                           FROM with_bytes WHERE image_s3_url IS NOT NULL) WHERE rn = 1),
 objects AS (
   SELECT run_id, image_s3_url AS s3_url, {split_columns('image_s3_url')},
          CAST(octet_length(image_bytes) AS BIGINT) AS size, sha256(image_bytes) AS sha256, image_bytes AS data
   FROM chosen WHERE asset_outcome IN ('ok', 'retries_exhausted'))"""
 
+_OBJECTS = f"""{_WITH_BYTES},
+{OBJECTS_ONLY}"""
+
 STORE_SEARCH_OBJECTS = f"""
 WITH {_OBJECTS}
 SELECT run_id, s3_url, bucket, key, size, sha256, data FROM objects WHERE valid"""

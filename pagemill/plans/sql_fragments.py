@@ -26,8 +26,7 @@ ANSWERS = f"""answers AS (
                      error, attempts, fetched_at, body, {PAGE_OUTCOME} AS outcome, try(decode(body)) AS raw_txt
               FROM page_responses)))"""
 
-PROBE_TOTALS = f"""{ANSWERS},
-probe AS (
+PROBE_TOTALS_ONLY = """probe AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC, response_id DESC) AS rn
                  FROM answers WHERE page_id IS NULL) WHERE rn = 1),
 probe_totals AS (
@@ -42,8 +41,10 @@ probe_totals AS (
          ELSE p.outcome END AS probe_outcome
   FROM ingest_runs r LEFT JOIN probe p USING (run_id))"""
 
-SAMPLED = f"""{PROBE_TOTALS},
-planned AS (
+PROBE_TOTALS = f"""{ANSWERS},
+{PROBE_TOTALS_ONLY}"""
+
+SAMPLED_ONLY = """planned AS (
   SELECT run_id, unnest(generate_series(1, total_hits // page_size + 1)) AS page_id, page_size
   FROM probe_totals WHERE total_hits IS NOT NULL AND page_size >= 1),
 sampled AS (
@@ -51,6 +52,9 @@ sampled AS (
   FROM planned p JOIN ingest_runs r USING (run_id)
   WHERE r.sampling_factor >= 1 AND (p.page_id - 1) % r.sampling_factor = 0)"""
 
+SAMPLED = f"""{PROBE_TOTALS},
+{SAMPLED_ONLY}"""
+
 DATE_REGEX = (r"(\d{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])"
               r"[Tt](2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)[Zz]")
 
@@ -62,8 +66,7 @@ _HIT_COLUMNS = f"""
     json_type(item, '$.links') = 'ARRAY' AS has_links,
     list_filter(json_extract(item, '$.links[*]'), lambda l: json_extract_string(l, '$.render') = 'image') AS imgs"""
 
-HITS = f"""{ANSWERS},
-items AS (
+HITS_ONLY = f"""items AS (
   SELECT response_id, run_id, search_id, page_id, fetched_at, k AS hit_index,
          json_extract(txt, '$.collection.items[*]')[k + 1] AS item
   FROM answers, range(CAST(CASE WHEN readable AND page_id IS NOT NULL
@@ -111,10 +114,12 @@ hits AS (
   FROM h3),
 parsed AS (SELECT * FROM hits WHERE reason IS NULL)"""
 
+HITS = f"""{ANSWERS},
+{HITS_ONLY}"""
+
 # Records: per run and page the latest distinct answer; readable ok pages
 # contribute their well-formed hits with the object URL.
-RECORDS = f"""{HITS},
-latest_answer AS (
+RECORDS_ONLY = """latest_answer AS (
   SELECT * FROM (SELECT response_id, run_id, page_id, outcome, readable,
          row_number() OVER (PARTITION BY run_id, page_id ORDER BY fetched_at DESC, response_id DESC) AS rn
          FROM answers WHERE page_id IS NOT NULL) WHERE rn = 1),
@@ -127,6 +132,9 @@ records AS (
   JOIN latest_answer a ON a.response_id = h.response_id AND a.outcome = 'ok' AND a.readable
   LEFT JOIN ingest_runs r ON r.run_id = h.run_id)"""
 
+RECORDS = f"""{HITS},
+{RECORDS_ONLY}"""
+
 # Object URL split: at '/' into at most four parts, valid when the first is 's3:'.
 def split_columns(url: str) -> str:
     return f"""
