@@ -146,3 +146,20 @@ def test_objects_from_downloads(spark, data_dir, landing, tmp_path):
     import hashlib
     with open(tmp_path / "store" / bucket / key, "rb") as fh:
         assert hashlib.sha256(fh.read()).hexdigest() == stored.sha256
+
+
+def test_streams_on_tables_with_nulls_and_repeats(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    recs = records.records_from_responses(spark, root, str(tmp_path / "r"), str(tmp_path / "rc"))
+    parsed = hit_ops.parsed_hits(captured.page_responses(spark, root))
+    expected = hit_ops.assign_object_urls(parsed, captured.ingest_runs(spark, root)).select(*records.RECORD_COLUMNS)
+    assert sorted(map(repr, rows(recs))) == sorted(map(repr, rows(expected)))
+    dedupe = downloads.dedupe_downloads(spark, root, str(tmp_path / "d"), str(tmp_path / "dc"))
+    assert dedupe.count() == captured.asset_responses(spark, root).select("download_id").distinct().count()
+    objs = objects.objects_from_downloads(spark, root, f"folder:{tmp_path / 'store'}", str(tmp_path / "o"),
+                                          str(tmp_path / "oc"))
+    batch = asset_jobs.store_search_objects(spark, root).select("run_id", "s3_url", "size", "sha256")
+    assert sorted(map(repr, rows(objs))) == sorted(map(repr, rows(batch)))
+    got = {(r.hour, r.outcome): r.responses for r in counts.outcome_counts_by_hour(
+        spark, root, str(tmp_path / "c"), str(tmp_path / "cc")).collect()}
+    assert got == brute.outcome_counts_by_hour(root)
