@@ -125,6 +125,12 @@ def store_search_objects(with_outcomes: DataFrame, asset_responses: DataFrame) -
                     data.alias("data")))
 
 
+def project_objects(with_bytes: DataFrame) -> DataFrame:
+    """The object rows of records with bytes: ``image_s3_url`` as ``s3_url``
+    and ``image_bytes`` as ``data``."""
+    return with_bytes.select(F.col("image_s3_url").alias("s3_url"), F.col("image_bytes").alias("data"))
+
+
 def failed_object_records(with_outcomes: DataFrame) -> DataFrame:
     """Records whose download failed or was never made, or whose object URL
     is invalid: the ingestion stores nothing for them."""
