@@ -14,13 +14,13 @@ The rules follow the source job exactly:
 * the file name is the text after the last ``/`` and the extension is ``.``
   plus the text after the last ``.`` of the whole URL, case kept.
 
-A hit that breaks a rule is malformed; :func:`parse_items` names the
+A hit that breaks a rule is malformed; :func:`with_parsed_hit` names the
 first broken rule so it can be quarantined instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Description given to a hit whose first data element has no description key.
@@ -61,17 +61,20 @@ def has_key(obj: Column, key: str) -> Column:
 
 def date_parts(text: Column) -> Column:
     """The six numbers of an accepted date text as strings, null otherwise."""
-    return F.when(text.rlike(DATE_PATTERN), F.split(text, "[-:TtZz]"))
+    return F.when(text.rlike(DATE_PATTERN), F.split(F.translate(text, "Tt:Zz", "-----"), "-"))
 
 
 def date_from_parts(parts: Column) -> Column:
-    """UTC instant from :func:`date_parts`, null for impossible dates."""
-    year = F.get(parts, 0).cast("int")
-    stamp = F.try_make_timestamp(
-        year, F.get(parts, 1).cast("int"), F.trim(F.get(parts, 2)).cast("int"),
-        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.get(parts, 5).cast("decimal(8,6)"),
-        F.lit("UTC"))
-    return F.when(year >= 1, stamp)
+    """UTC instant from :func:`date_parts`, null for impossible dates.
+
+    The calendar fields are validated as a zone-less timestamp and the
+    instant is then counted from the epoch in UTC, so neither the session
+    zone nor a per-row zone lookup is involved."""
+    year, month, day, hour, minute, second = [F.trim(F.get(parts, i)).cast("int") for i in range(6)]
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    seconds = (F.unix_date(F.to_date(local)).cast("bigint") * 86400
+               + hour * 3600 + minute * 60 + second)
+    return F.when(local.isNotNull() & (year >= 1), F.timestamp_seconds(seconds))
 
 
 def parse_date(text: Column) -> Column:
@@ -87,67 +90,57 @@ def file_extension(href: Column) -> Column:
     return F.concat(F.lit("."), F.substring_index(href, ".", -1))
 
 
-def _carry(x: Column, names: list[str], **new: Column) -> Column:
-    return F.struct(*[x[n].alias(n) for n in names], *[c.alias(n) for n, c in new.items()])
-
-
 PARSED_FIELDS = ["item_id", "title", "description", "date_created", "image_href",
                  "original_image_file_name", "image_file_extension"]
 
 
-def parse_items(items: Column, keep_item: bool = False) -> Column:
-    """Parse an ``array<variant>`` of hits into an array of structs with
-    ``hit_index``, ``reason`` (first broken rule, null when well formed),
-    ``string_item_id``, ``has_description`` and the seven parsed columns.
-
-    The rules run as a chain of ``transform`` stages so that every shared
-    piece (the data array, the first data element, the image links, the
-    date text) is computed once per hit, not once per rule that uses it."""
-    kept = ["item"] if keep_item else []
-    s1 = F.transform(items, lambda h, i: F.struct(
-        i.alias("hit_index"), h.alias("item"),
-        F.try_variant_get(h, "$.data", "array<variant>").alias("data"),
-        F.try_variant_get(h, "$.links", "array<variant>").alias("links")))
-    s2 = F.transform(s1, lambda x: _carry(
-        x, ["hit_index", "item", "data", "links"],
-        d0=F.get(x["data"], 0),
-        imgs=F.filter(x["links"], lambda l: _string(l, "$.render") == F.lit("image"))))
-    s3 = F.transform(s2, lambda x: _carry(
-        x, ["hit_index", "item", "links", "d0", "imgs"],
-        has_data=x["data"].isNotNull() & (F.size(x["data"]) >= 1),
-        date_text=_string(x["d0"], "$.date_created"),
-        href=_string(F.get(x["imgs"], 0), "$.href"),
-        lacks_href=F.exists(x["imgs"], lambda l: _get(l, "$.href").isNull())))
-    s4 = F.transform(s3, lambda x: _carry(
-        x, ["hit_index", "item", "links", "d0", "imgs", "has_data", "href", "lacks_href"],
-        date_created=parse_date(x["date_text"])))
-
-    def final(x: Column) -> Column:
-        d0 = x["d0"]
-        item_id_value = _get(d0, "$.item_id")
-        reason = (
-            F.when(~x["has_data"], F.lit(NO_DATA))
-            .when(item_id_value.isNull(), F.lit(NO_ITEM_ID_KEY))
-            .when(~has_key(d0, "title"), F.lit(NO_TITLE_KEY))
-            .when(~has_key(d0, "date_created"), F.lit(NO_DATE_KEY))
-            .when(x["date_created"].isNull(), F.lit(BAD_DATE))
-            .when(x["links"].isNull(), F.lit(NO_LINKS))
-            .when(F.size(x["imgs"]) < 1, F.lit(NO_IMAGE_LINK))
-            .when(x["lacks_href"] | x["href"].isNull(), F.lit(NULL_HREF)))
-        description = F.when(has_key(d0, "description"), _string(d0, "$.description")).otherwise(
-            F.lit(MISSING_DESCRIPTION))
-        return F.struct(
-            x["hit_index"].alias("hit_index"), *[x[k].alias(k) for k in kept],
-            reason.alias("reason"),
-            F.when(F.schema_of_variant(item_id_value) == F.lit("STRING"),
-                   _string(item_id_value)).alias("string_item_id"),
-            has_key(d0, "description").alias("has_description"),
-            _string(d0, "$.item_id").alias("item_id"),
-            _string(d0, "$.title").alias("title"),
-            description.alias("description"),
-            x["date_created"].alias("date_created"),
-            x["href"].alias("image_href"),
-            file_name(x["href"]).alias("original_image_file_name"),
-            file_extension(x["href"]).alias("image_file_extension"))
-
-    return F.transform(s4, final)
+def with_parsed_hit(df: DataFrame, item: str = "item", keep_item: bool = False) -> DataFrame:
+    """Add the parsed hit of the VARIANT column ``item``: ``reason`` (first
+    broken rule, null when well formed), ``string_item_id``,
+    ``has_description`` and the seven parsed columns.
+
+    The rules run as successive projections over exploded hits, so every
+    shared piece (data array, first data element, image links, date text)
+    is computed once per hit and the whole chain is code-generated."""
+    def get(c, path: str, kind: str) -> Column:
+        return F.try_variant_get(c, path, kind)
+
+    staged = (df
+              .withColumns({"_data": get(F.col(item), "$.data", "array<variant>"),
+                            "_links": get(F.col(item), "$.links", "array<variant>")})
+              .withColumns({"_d0": F.get("_data", 0),
+                            "_imgs": F.filter("_links", lambda l: get(l, "$.render", "string") == F.lit("image"))})
+              .withColumns({"_date_text": get(F.col("_d0"), "$.date_created", "string"),
+                            "_href": get(F.get("_imgs", 0), "$.href", "string"),
+                            "_lacks_href": F.exists("_imgs", lambda l: get(l, "$.href", "variant").isNull()),
+                            "_id": get(F.col("_d0"), "$.item_id", "variant"),
+                            "_has_description": get(F.col("_d0"), "$.description", "variant").isNotNull()})
+              .withColumn("_date", parse_date(F.col("_date_text"))))
+    d0 = F.col("_d0")
+    reason = (
+        F.when(~(F.col("_data").isNotNull() & (F.size("_data") >= 1)), F.lit(NO_DATA))
+        .when(F.col("_id").isNull(), F.lit(NO_ITEM_ID_KEY))
+        .when(~has_key(d0, "title"), F.lit(NO_TITLE_KEY))
+        .when(~has_key(d0, "date_created"), F.lit(NO_DATE_KEY))
+        .when(F.col("_date").isNull(), F.lit(BAD_DATE))
+        .when(F.col("_links").isNull(), F.lit(NO_LINKS))
+        .when(F.size("_imgs") < 1, F.lit(NO_IMAGE_LINK))
+        .when(F.col("_lacks_href") | F.col("_href").isNull(), F.lit(NULL_HREF)))
+    description = F.when(F.col("_has_description"), _string(d0, "$.description")).otherwise(
+        F.lit(MISSING_DESCRIPTION))
+    href = F.col("_href")
+    parsed = staged.withColumns({
+        "reason": reason,
+        "string_item_id": F.when(F.schema_of_variant("_id") == F.lit("STRING"), _string(F.col("_id"))),
+        "has_description": F.col("_has_description"),
+        "item_id": _string(d0, "$.item_id"),
+        "title": _string(d0, "$.title"),
+        "description": description,
+        "date_created": F.col("_date"),
+        "image_href": href,
+        "original_image_file_name": file_name(href),
+        "image_file_extension": file_extension(href),
+    })
+    temp = ["_data", "_links", "_d0", "_imgs", "_date_text", "_href", "_lacks_href", "_id", "_has_description",
+            "_date"]
+    return parsed.drop(*temp, *([] if keep_item else [item]))

@@ -21,10 +21,10 @@ def parsed_item_rows(page_responses: DataFrame, extra: list[str] | None = None,
     response columns; not yet de-duplicated."""
     extra = extra or []
     ok = responses.with_outcome(page_responses.where(F.col("page_id").isNotNull() & (F.col("status") == 200)))
-    return (ok.where(F.col("outcome") == outcomes.OK)
-            .select("response_id", "run_id", "page_id", *extra,
-                    F.explode(rules.parse_items(env.items(env.body_variant(F.col("body"))), keep_item)).alias("_h"))
-            .select("response_id", "run_id", "page_id", *extra, "_h.*"))
+    exploded = (ok.where(F.col("outcome") == outcomes.OK)
+                .select("response_id", "run_id", "page_id", *extra,
+                        F.posexplode(env.items(env.body_variant(F.col("body")))).alias("hit_index", "item")))
+    return rules.with_parsed_hit(exploded, "item", keep_item)
 
 
 def hit_rows(page_responses: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -7,43 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill import schemas
-from pagemill.functions import envelope as env
-from pagemill.functions import hits as hit_rules
-from pagemill.functions import outcomes
 from pagemill.operators import hits as hit_ops
-from pagemill.operators import responses
-
-
-def latest_page_contents(page_responses: DataFrame) -> DataFrame:
-    """Per (run, page): the latest distinct answer with its outcome, envelope
-    problem and parsed hits.
-
-    Bodies are parsed once, before the shuffle; the choice of the latest
-    answer is a partial aggregate (``max_by``), so only one candidate per
-    page and partition crosses the network and a page captured many times
-    never lands whole in one task."""
-    rows = responses.with_outcome(page_responses.where(F.col("page_id").isNotNull()))
-    is_ok = F.col("outcome") == outcomes.OK
-    envelope = F.when(is_ok, env.body_variant(F.col("body")))
-    per_row = rows.select(
-        "run_id", "page_id", "response_id", "fetched_at", "outcome",
-        F.when(is_ok, env.envelope_problem(envelope)).alias("envelope_problem"),
-        hit_rules.parse_items(env.items(envelope)).alias("hits"),
-    )
+
+
+def latest_answer_ids(page_responses: DataFrame) -> DataFrame:
+    """The answer of every (run, page): the ``response_id`` of its latest
+    distinct response by ``fetched_at``, ties to the larger id.  Only narrow
+    columns are read, and the choice is a partial aggregate, so a page
+    captured many times never lands whole in one task."""
     order = F.struct("fetched_at", "response_id")
-    return (per_row.groupBy("run_id", "page_id")
-            .agg(F.max_by(F.struct("response_id", "fetched_at", "outcome",
-                                   "envelope_problem", "hits"), order).alias("_a"))
-            .select("run_id", "page_id", "_a.*"))
+    return (page_responses.where(F.col("page_id").isNotNull())
+            .groupBy("run_id", "page_id")
+            .agg(F.max_by("response_id", order).alias("response_id")))
+
+
+def latest_page_hits(hits: DataFrame, latest_ids: DataFrame) -> DataFrame:
+    """The hits (well formed or not) of the answers chosen for their pages.
+    Only readable ok answers have hits, so a page whose latest answer is an
+    error or unreadable contributes nothing."""
+    return (hits.join(latest_ids.select("response_id"), "response_id", "left_semi")
+            .dropDuplicates(["response_id", "hit_index"]))
 
 
-def page_hits(latest: DataFrame) -> DataFrame:
-    """All hits, well formed or not, of pages whose latest answer is a
-    readable ok envelope."""
-    readable = (F.col("outcome") == outcomes.OK) & F.col("envelope_problem").isNull()
-    return (latest.where(readable)
-            .select("run_id", "page_id", "response_id", F.explode("hits").alias("_h"))
-            .select("run_id", "page_id", "response_id", "_h.*"))
+def page_hits(page_responses: DataFrame) -> DataFrame:
+    """All hits of pages whose latest answer is a readable ok envelope."""
+    return latest_page_hits(hit_ops.parsed_item_rows(page_responses), latest_answer_ids(page_responses))
 
 
 def records_from_hits(hits: DataFrame, ingest_runs: DataFrame) -> DataFrame:
@@ -55,7 +43,7 @@ def records_from_hits(hits: DataFrame, ingest_runs: DataFrame) -> DataFrame:
 def search_records(page_responses: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     """Records of every run with ``response_id`` and ``image_file_extension``
     kept for downstream joins."""
-    return records_from_hits(page_hits(latest_page_contents(page_responses)), ingest_runs)
+    return records_from_hits(page_hits(page_responses), ingest_runs)
 
 
 def project_records(records: DataFrame) -> DataFrame:

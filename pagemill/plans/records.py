@@ -23,8 +23,7 @@ def count_search_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def description_defaults_per_run(spark: SparkSession, root: str) -> DataFrame:
-    latest = records.latest_page_contents(captured.page_responses(spark, root))
-    good = records.page_hits(latest).where(F.col("reason").isNull())
+    good = records.page_hits(captured.page_responses(spark, root)).where(F.col("reason").isNull())
     return runs.description_defaults_per_run(good)
 
 
