@@ -31,13 +31,14 @@ def ok_page_answers(answers: DataFrame) -> DataFrame:
 def parse_batch(batch: DataFrame, ingest_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, malformed pages, malformed hits) of one batch of answers."""
     envelope = env.body_variant(F.col("body"))
-    checked = batch.select("response_id", "run_id", "page_id", "body",
+    # The body is parsed once; the explode comes in its own projection.
+    checked = batch.select("response_id", "run_id", "page_id",
                            env.envelope_problem(envelope).alias("reason"),
-                           F.octet_length("body").cast("bigint").alias("size"))
+                           F.octet_length("body").cast("bigint").alias("size"),
+                           env.items(envelope).alias("_items"))
     bad_pages = checked.where(F.col("reason").isNotNull()).select("response_id", "run_id", "page_id", "reason", "size")
     exploded = (checked.where(F.col("reason").isNull())
-                .select("response_id", "run_id", "page_id",
-                        F.posexplode(env.items(env.body_variant(F.col("body")))).alias("hit_index", "item")))
+                .select("response_id", "run_id", "page_id", F.posexplode("_items").alias("hit_index", "item")))
     hits = hit_rules.with_parsed_hit(exploded, "item")
     bad_hits = hits.where(F.col("reason").isNotNull()).select(
         "response_id", "run_id", "page_id", "hit_index", F.col("string_item_id").alias("item_id"), "reason")
