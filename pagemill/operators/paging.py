@@ -54,10 +54,13 @@ def _explode_progression(df: DataFrame, count: Column, first: Column, step: Colu
                          name: str) -> DataFrame:
     """Add column ``name`` = first, first+step, ... (``count`` values), one row
     each.  Values are generated in chunks of ``PAGE_CHUNK`` spread over tasks."""
+    # Chunk rows are few and small; spreading them by (run, chunk) lets a run
+    # with a huge reported total generate its pages in many tasks.
     chunks = (df.withColumn("_n", count)
               .where(F.col("_n") > 0)
               .withColumn("_chunk", F.explode(F.sequence(
-                  F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / PAGE_CHUNK).cast("bigint")))))
+                  F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / PAGE_CHUNK).cast("bigint"))))
+              .repartition("run_id", "_chunk"))
     start = F.col("_chunk") * PAGE_CHUNK
     stop = F.least(F.col("_n"), start + PAGE_CHUNK) - 1
     return (chunks
