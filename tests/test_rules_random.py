@@ -82,3 +82,93 @@ def test_form_encoding_matches_urlencode(spark):
     df = spark.createDataFrame([(t,) for t in texts], "q string")
     got = [r.e for r in df.select(urls.form_encode(F.col("q")).alias("e")).collect()]
     assert got == [urllib.parse.urlencode({"q": t})[2:] for t in texts]
+
+
+def python_hit(h):
+    """The hit rules in plain Python: (reason, item_id, title, description, date, href)."""
+    data = h.get("data") if isinstance(h, dict) else None
+    if not isinstance(data, list) or not data:
+        return ("no_data",)
+    d0 = data[0]
+    d0 = d0 if isinstance(d0, dict) else {}
+    for key, reason in (("item_id", "no_item_id_key"), ("title", "no_title_key"), ("date_created", "no_date_key")):
+        if key not in d0:
+            return (reason,)
+    when = python_date(d0["date_created"]) if isinstance(d0["date_created"], str) else None
+    if when is None:
+        return ("bad_date",)
+    links = h.get("links")
+    if not isinstance(links, list):
+        return ("no_links",)
+    images = [link for link in links if isinstance(link, dict) and link.get("render") == "image"]
+    if not images:
+        return ("no_image_link",)
+    if any("href" not in link for link in images) or images[0]["href"] is None:
+        return ("null_href",)
+    description = d0["description"] if "description" in d0 else "MISSING DESCRIPTION"
+    return (None, d0["item_id"], d0["title"], description, when, images[0]["href"])
+
+
+def random_hits(n):
+    rng = random.Random(SEED)
+    texts = ["a", "", " Mond  ", "Éclipse 月 🌕", "line\nbreak", None]
+    dates = ["1969-07-21T00:00:00Z", "1969-7-21t0:0:0z", "2023-02-30T00:00:00Z", "2023-01-01", "x", None, 7]
+    out = []
+    for i in range(n):
+        d0 = {"item_id": f"ID-{i}", "title": rng.choice(texts), "description": rng.choice(texts),
+              "date_created": rng.choice(dates), "center": "JSC"}
+        for key in ("item_id", "title", "description", "date_created"):
+            if rng.random() < 0.08:
+                d0.pop(key)
+            elif key == "item_id" and rng.random() < 0.05:
+                d0[key] = None
+        links = []
+        for _ in range(rng.randint(0, 3)):
+            link = {"href": f"https://h.example/{rng.choice(['a.jpg', 'b.PNG?v=2', 'c.v2.tif', 'dir/', 'noext'])}",
+                    "rel": "preview", "render": rng.choice(["image", "Image", "text", None, "image"])}
+            if link["render"] is None and rng.random() < 0.5:
+                link.pop("render")
+            if rng.random() < 0.08:
+                link.pop("href")
+            elif rng.random() < 0.05:
+                link["href"] = None
+            links.append(link)
+        h = {"href": "https://h.example/collection.json", "data": [d0] + ([{"item_id": "second"}] if rng.random() < 0.1 else []),
+             "links": links}
+        roll = rng.random()
+        if roll < 0.03:
+            h["data"] = []
+        elif roll < 0.05:
+            h["data"] = "not a list"
+        elif roll < 0.07:
+            h.pop("data")
+        elif roll < 0.09:
+            h.pop("links")
+        elif roll < 0.11:
+            h["links"] = {"href": "x"}
+        out.append(h)
+    return out
+
+
+def test_hits_match_plain_python_rules(spark):
+    import json
+
+    from pagemill.operators import hits as hit_ops
+    from tests.builders import envelope, page_responses, page_row
+    hits = random_hits(1500)
+    pages = [page_row(p + 1, page_id=p + 1, body=json.dumps(envelope(hits[p * 100:(p + 1) * 100])))
+             for p in range(15)]
+    df = page_responses(spark, pages)
+    rows = hit_ops.hit_rows(df).select(
+        "page_id", "hit_index", "reason", "item_id", "title", "description",
+        F.unix_seconds("date_created").alias("when"), "image_href").collect()
+    got = {((r.page_id - 1) * 100 + r.hit_index): r for r in rows}
+    assert len(got) == len(hits)
+    for i, h in enumerate(hits):
+        expected = python_hit(h)
+        r = got[i]
+        if expected[0] is not None:
+            assert r.reason == expected[0], (i, h, r)
+        else:
+            assert (r.reason, r.item_id, r.title, r.description, r.when, r.image_href) == expected, (i, h, r)
+    assert 0 < sum(r.reason is None for r in rows) < len(rows)
