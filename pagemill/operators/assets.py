@@ -69,14 +69,21 @@ def download_outcomes(asset_responses: DataFrame) -> DataFrame:
         .dropDuplicates(["download_id"]))
 
 
-def download_bodies(asset_responses: DataFrame) -> DataFrame:
-    """Bytes a kept download stores: the body when ok, empty when retries ran out."""
-    outcome = outcomes.asset_outcome(F.col("status"), F.col("error"))
-    return (asset_responses.select(
-        "download_id",
-        F.when(outcome == outcomes.OK, F.col("body"))
-        .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))).alias("image_bytes"))
-        .dropDuplicates(["download_id"]))
+def ok_bodies(asset_responses: DataFrame) -> DataFrame:
+    """Bodies of ok downloads only, one per ``download_id``.  Failed and
+    throttled downloads never store their bytes (retries that ran out store
+    empty bytes), so their bodies are filtered out at the scan and never
+    cross a shuffle."""
+    ok = asset_responses.where(F.col("status") == 200)
+    return (ok.where(outcomes.asset_outcome(F.col("status"), F.col("error")) == outcomes.OK)
+            .select("download_id", F.col("body").alias("_body"))
+            .dropDuplicates(["download_id"]))
+
+
+def stored_bytes(outcome, body):
+    """Bytes a download stores: its body when ok, empty when retries ran out."""
+    return (F.when(outcome == outcomes.OK, body)
+            .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))))
 
 
 def attach_asset_outcomes(records: DataFrame, asset_responses: DataFrame) -> DataFrame:
@@ -94,7 +101,9 @@ def attach_asset_bytes(records: DataFrame, asset_responses: DataFrame) -> DataFr
     ``ok``, empty bytes when retries ran out, null otherwise (``missing``
     when no download exists)."""
     with_outcomes = attach_asset_outcomes(records, asset_responses)
-    return with_outcomes.join(download_bodies(asset_responses), "download_id", "left")
+    return (with_outcomes.join(ok_bodies(asset_responses), "download_id", "left")
+            .withColumn("image_bytes", stored_bytes(F.col("asset_outcome"), F.col("_body")))
+            .drop("_body"))
 
 
 def choose_object_records(with_outcomes: DataFrame) -> DataFrame:
@@ -118,7 +127,8 @@ def store_search_objects(with_outcomes: DataFrame, asset_responses: DataFrame) -
     chosen = (choose_object_records(with_outcomes)
               .where(outcomes.asset_kept(F.col("asset_outcome")) & urls.object_url_valid(url)))
     data = F.col("image_bytes")
-    return (chosen.join(download_bodies(asset_responses), "download_id", "left")
+    return (chosen.join(ok_bodies(asset_responses), "download_id", "left")
+            .withColumn("image_bytes", stored_bytes(F.col("asset_outcome"), F.col("_body")))
             .select("run_id", url.alias("s3_url"),
                     urls.object_bucket(url).alias("bucket"), urls.object_key(url).alias("key"),
                     content.byte_length(data).alias("size"), content.sha256_hex(data).alias("sha256"),
