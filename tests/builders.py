@@ -18,7 +18,7 @@ def page_row(response_id, run_id=1, page_id=1, status=200, body=b"", error=None,
     elif isinstance(body, str):
         body = body.encode("utf-8")
     fetched_at = fetched_at or T0 + dt.timedelta(seconds=response_id)
-    url = request_url or f"https://api.example/search?q=moon&page={page_id}"
+    url = request_url or f"https://api.example/search?q=crater&page={page_id}"
     return (response_id, run_id, search_id, page_id, page_size, url, status, None,
             None if body is None else bytearray(body), error, attempts, fetched_at, captured_at or fetched_at)
 
@@ -36,7 +36,7 @@ def envelope(items, total=None, next_href=None):
     return {"collection": collection}
 
 
-def hit(item_id="as11-40-5874", title="An Image from Space about the Moon", description="a description",
+def hit(item_id="hst-19-0042", title="A made-up image of a crater field", description="a description",
         date="1969-07-21T00:00:00Z", links=None, drop=(), data_extra=None):
     d = {"center": "JSC", "date_created": date, "description": description, "media_type": "image",
          "item_id": item_id, "title": title}

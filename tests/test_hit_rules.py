@@ -26,8 +26,8 @@ def test_golden_hit(spark):
     parsed, rejected = parse_one(spark, hit())
     assert rejected == []
     (row,) = parsed
-    assert row.item_id == "as11-40-5874"
-    assert row.title == "An Image from Space about the Moon"
+    assert row.item_id == "hst-19-0042"
+    assert row.title == "A made-up image of a crater field"
     assert row.description == "a description"
     assert epoch(row.date_created) == EPOCH_1969_07_21
     assert row.image_href == "https//images-assets.example/animage.jpg"
@@ -53,7 +53,7 @@ def test_first_data_element_and_first_image_link(spark):
              {"href": "https://h.example/b.gif", "render": "image"}]
     second = {"item_id": "other", "title": "x", "date_created": "2000-01-01T00:00:00Z"}
     parsed, _ = parse_one(spark, hit(links=links, data_extra=[second]))
-    assert parsed[0].item_id == "as11-40-5874"
+    assert parsed[0].item_id == "hst-19-0042"
     assert parsed[0].image_href == "https://h.example/a.PNG"
 
 

@@ -53,10 +53,10 @@ def test_form_encoding(spark):
 
 
 def test_search_url_with_and_without_page(spark):
-    df = spark.createDataFrame([(" Moon  rock ", None, None, 25), ("moon", "IMAGE", 3, 100)],
+    df = spark.createDataFrame([(" Crater  rim ", None, None, 25), ("crater", "IMAGE", 3, 100)],
                                "q string, media_type string, page_id long, page_size int")
     got = [r.u for r in df.select(paging.search_url(
         F.lit("https://api.example/search"), F.col("q"), F.col("media_type"), F.col("page_id"),
         F.col("page_size")).alias("u")).collect()]
-    assert got == ["https://api.example/search?q=+Moon++rock+&page_size=25",
-                   "https://api.example/search?q=moon&media_type=IMAGE&page=3&page_size=100"]
+    assert got == ["https://api.example/search?q=+Crater++rim+&page_size=25",
+                   "https://api.example/search?q=crater&media_type=IMAGE&page=3&page_size=100"]
