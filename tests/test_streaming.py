@@ -163,3 +163,24 @@ def test_streams_on_tables_with_nulls_and_repeats(spark, data_dir, tmp_path):
     got = {(r.hour, r.outcome): r.responses for r in counts.outcome_counts_by_hour(
         spark, root, str(tmp_path / "c"), str(tmp_path / "cc")).collect()}
     assert got == brute.outcome_counts_by_hour(root)
+
+
+def test_lateness_state_carries_across_micro_batches(spark, data_dir, tmp_path):
+    # sf0.1 answers split into five files in capture order, one file per
+    # micro-batch: the running maximum and the seen ids must carry over.
+    import datetime as dt
+    source = os.path.join(data_dir, "sf0.1")
+    root = tmp_path / "landing"
+    root.mkdir()
+    table = pq.read_table(os.path.join(source, "page_responses.parquet"))
+    folder = root / "page_responses.parquet"
+    folder.mkdir()
+    size = -(-table.num_rows // 5)
+    for i in range(5):
+        path = folder / f"part-{i}.parquet"
+        pq.write_table(table.slice(i * size, size), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    final = counts.outcome_counts_by_hour(spark, str(root), str(tmp_path / "o"), str(tmp_path / "c"),
+                                          lateness=dt.timedelta(days=1), max_files_per_trigger=1)
+    got = {(r.hour, r.outcome): r.responses for r in final.collect()}
+    assert got == brute.outcome_counts_by_hour(source, lateness_days=1)
