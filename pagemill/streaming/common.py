@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
+def start(writer, checkpoint: str, processing_time: str | None = None):
+    """Start a stream with its checkpoint.  With ``processing_time`` (such as
+    ``"1 minute"``) it keeps following new captures until stopped; without,
+    it processes everything available and stops."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Start a stream that processes everything available, then stops;
-    calling it again with the same checkpoint resumes where it stopped."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process everything available, then stop; calling it again with the
+    same checkpoint resumes where it stopped."""
+    query = start(writer, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

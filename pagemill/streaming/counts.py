@@ -75,8 +75,10 @@ def _flag_late(rows: DataFrame, carried_max: int | None, lateness: dt.timedelta)
     return ranged.mapInPandas(scan, schema)
 
 
-def outcome_counts_by_hour(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
-                           lateness: dt.timedelta = LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+def outcome_counts_writer(spark: SparkSession, root: str, out_dir: str, lateness: dt.timedelta = LATENESS,
+                          max_files_per_trigger: int | None = None):
+    """The stream adding each micro-batch's counts below ``out_dir``; read
+    the totals with :func:`final_counts`."""
     stream = captured.read_stream(spark, root, "page_responses", max_files_per_trigger)
     narrow = responses.with_outcome(stream).select("response_id", "fetched_at", "captured_at", "outcome")
 
@@ -102,7 +104,12 @@ def outcome_counts_by_hour(spark: SparkSession, root: str, out_dir: str, checkpo
         write_batch(kept_seen, f"{out_dir}/_state_seen", batch_id)
         write_batch(spark.createDataFrame([(new_max,)], _MAX), f"{out_dir}/_state_max", batch_id)
 
-    run_until_caught_up(narrow.writeStream.foreachBatch(process), checkpoint)
+    return narrow.writeStream.foreachBatch(process)
+
+
+def outcome_counts_by_hour(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
+                           lateness: dt.timedelta = LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+    run_until_caught_up(outcome_counts_writer(spark, root, out_dir, lateness, max_files_per_trigger), checkpoint)
     return final_counts(spark, out_dir)
 
 

@@ -22,11 +22,16 @@ def first_arrivals(downloads: DataFrame) -> DataFrame:
                     content.byte_length(F.col("body")).alias("size"), "fetched_at"))
 
 
+def dedupe_downloads_writer(spark: SparkSession, root: str, out_dir: str,
+                            max_files_per_trigger: int | None = None):
+    """The stream appending first arrivals to Parquet below ``out_dir``."""
+    stream = captured.read_stream(spark, root, "asset_responses", max_files_per_trigger)
+    return first_arrivals(stream).writeStream.format("parquet").option("path", out_dir).outputMode("append")
+
+
 def dedupe_downloads(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = captured.read_stream(spark, root, "asset_responses", max_files_per_trigger)
-    writer = first_arrivals(stream).writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(dedupe_downloads_writer(spark, root, out_dir, max_files_per_trigger), checkpoint)
     return spark.read.parquet(out_dir).select(*COLUMNS)
 
 

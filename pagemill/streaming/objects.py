@@ -57,8 +57,10 @@ def _keep_better_choice(key, batches, state):
     yield rows.iloc[[0]]
 
 
-def objects_from_downloads(spark: SparkSession, root: str, store_uri: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def objects_writer(spark: SparkSession, root: str, store_uri: str, out_dir: str,
+                   max_files_per_trigger: int | None = None):
+    """The stream storing objects as their choices are made; the decisions
+    are logged below ``out_dir`` (:func:`final_objects`)."""
     ship_package(spark)
     chosen = chosen_records(record_ops.search_records(captured.page_responses(spark, root),
                                                       captured.ingest_runs(spark, root)))
@@ -88,7 +90,12 @@ def objects_from_downloads(spark: SparkSession, root: str, store_uri: str, out_d
                     f"{out_dir}/decisions", batch_id)
         decisions.unpersist()
 
-    run_until_caught_up(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return changed.writeStream.outputMode("update").foreachBatch(write)
+
+
+def objects_from_downloads(spark: SparkSession, root: str, store_uri: str, out_dir: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    run_until_caught_up(objects_writer(spark, root, store_uri, out_dir, max_files_per_trigger), checkpoint)
     return final_objects(spark, out_dir)
 
 

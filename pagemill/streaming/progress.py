@@ -41,17 +41,22 @@ def progress_by_run(events: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"))
 
 
-def run_progress(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the progress table current: every micro-batch logs the rows of the
-    runs it changed, and the table is each run's latest logged row."""
+def run_progress_writer(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None):
+    """The stream keeping the progress table current: every micro-batch logs
+    the rows of the runs it changed, and the table (:func:`progress_table`)
+    is each run's latest logged row."""
     events = capture_events(captured.read_stream(spark, root, "page_responses", max_files_per_trigger),
                             captured.read_stream(spark, root, "asset_responses", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/updates", batch_id)
 
-    run_until_caught_up(progress_by_run(events).writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return progress_by_run(events).writeStream.outputMode("update").foreachBatch(write)
+
+
+def run_progress(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    run_until_caught_up(run_progress_writer(spark, root, out_dir, max_files_per_trigger), checkpoint)
     return progress_table(spark, out_dir)
 
 

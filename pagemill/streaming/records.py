@@ -47,11 +47,11 @@ def parse_batch(batch: DataFrame, ingest_runs: DataFrame) -> tuple[DataFrame, Da
     return records, bad_pages, bad_hits
 
 
-def records_from_responses(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append the records of every newly landed ok answer; malformed pages
-    and hits go to their quarantine tables.  Each micro-batch writes its own
-    folders, so a re-run batch replaces exactly what it wrote before."""
+def records_writer(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None):
+    """The stream appending the records of every newly landed ok answer to
+    ``out_dir/records``; malformed pages and hits go to their quarantine
+    tables.  Each micro-batch writes its own folders, so a re-run batch
+    replaces exactly what it wrote before."""
     ingest_runs = captured.ingest_runs(spark, root).select("run_id", "target_root")
     stream = ok_page_answers(captured.read_stream(spark, root, "page_responses", max_files_per_trigger))
 
@@ -63,10 +63,20 @@ def records_from_responses(spark: SparkSession, root: str, out_dir: str, checkpo
         write_batch(bad_hits, f"{out_dir}/quarantine_hits", batch_id)
         batch.unpersist()
 
-    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
+    return stream.writeStream.foreachBatch(write)
+
+
+def records_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records appended so far."""
     return read_batches(spark, f"{out_dir}/records", RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
+def records_from_responses(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    run_until_caught_up(records_writer(spark, root, out_dir, max_files_per_trigger), checkpoint)
+    return records_table(spark, out_dir)
+
+
 def stream_records_from_responses(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-records")
     return records_from_responses(spark, root, f"{work}/out", f"{work}/checkpoint")

@@ -184,3 +184,29 @@ def test_lateness_state_carries_across_micro_batches(spark, data_dir, tmp_path):
                                           lateness=dt.timedelta(days=1), max_files_per_trigger=1)
     got = {(r.hour, r.outcome): r.responses for r in final.collect()}
     assert got == brute.outcome_counts_by_hour(source, lateness_days=1)
+
+
+def test_progress_follows_files_while_running(spark, data_dir, tmp_path):
+    from pagemill.streaming.common import start
+    source = os.path.join(data_dir, "sf0.01")
+    root = tmp_path / "landing"
+    root.mkdir()
+    folders = {}
+    for name in STREAMED:
+        folders[name] = root / f"{name}.parquet"
+        folders[name].mkdir()
+    tables = {name: pq.read_table(os.path.join(source, f"{name}.parquet")) for name in STREAMED}
+    out = str(tmp_path / "out")
+    query = start(progress.run_progress_writer(spark, str(root), out), str(tmp_path / "checkpoint"), "1 second")
+    try:
+        for i in range(2):
+            for name, table in tables.items():
+                half = -(-table.num_rows // 2)
+                pq.write_table(table.slice(i * half, half), folders[name] / f"part-{i}.parquet")
+            query.processAllAvailable()
+        live = {r.run_id: (r.pages_ok, r.downloads_ok) for r in progress.progress_table(spark, out).collect()}
+    finally:
+        query.stop()
+    batch = {r.run_id: (r.pages_ok, r.downloads_ok) for r in progress.run_progress(
+        spark, source, str(tmp_path / "o2"), str(tmp_path / "c2")).collect()}
+    assert live == batch
