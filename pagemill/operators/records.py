@@ -36,7 +36,7 @@ def page_hits(page_responses: DataFrame) -> DataFrame:
 
 def records_from_hits(hits: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     """Well-formed hits with their object URL: the internal wide record."""
-    good = hits.where(F.col("reason").isNull()).drop("reason", "string_item_id", "has_description")
+    good = hits.where(F.col("reason").isNull()).drop("reason", "string_item_id", "has_description", "item_json")
     return hit_ops.assign_object_urls(good, ingest_runs)
 
 

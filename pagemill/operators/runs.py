@@ -48,7 +48,8 @@ def distinct_asset_downloads(records: DataFrame) -> DataFrame:
         F.countDistinct("run_id").alias("runs"))
 
 
-def _latest_run(runs: DataFrame, key: str) -> DataFrame:
+def latest_run(runs: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the run with the latest ``started_at`` (ties: larger ``run_id``)."""
     order = F.struct("started_at", "run_id")
     return runs.groupBy(key).agg(F.max_by("run_id", order).alias("run_id"))
 
@@ -57,7 +58,7 @@ def latest_search_snapshot(records: DataFrame, ingest_runs: DataFrame, searches:
     """Records of each search's latest succeeded run."""
     succeeded = ingest_runs.where(F.col("state") == SUCCEEDED).join(
         searches.select("search_id").distinct(), "search_id")
-    latest = _latest_run(succeeded, "search_id")
+    latest = latest_run(succeeded, "search_id")
     return (records.join(latest, "run_id")
             .select("search_id", "run_id", "page_id", "hit_index", "item_id", "title",
                     "image_href", "image_s3_url"))
@@ -66,7 +67,7 @@ def latest_search_snapshot(records: DataFrame, ingest_runs: DataFrame, searches:
 def records_folder_contents(records: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     """What each root's records folder holds: the records of its latest
     succeeded run, since every run replaces the folder it writes."""
-    latest = _latest_run(ingest_runs.where(F.col("state") == SUCCEEDED), "target_root")
+    latest = latest_run(ingest_runs.where(F.col("state") == SUCCEEDED), "target_root")
     return (records.join(latest, "run_id")
             .select("target_root", "run_id", "page_id", "hit_index", "item_id", "image_s3_url"))
 
