@@ -6,6 +6,7 @@ from pagemill.operators import responses
 from tests.builders import envelope, page_responses, page_row
 
 MARKER = b"Maximum number of search results have been displayed"
+# All bodies below, including invalid UTF-8 and truncated JSON, are made up for the tests.
 
 
 @pytest.mark.parametrize("status, body, error, outcome", [

@@ -11,6 +11,7 @@ from pagemill.functions import hits as hit_rules
 from pagemill.functions import urls
 
 SEED = 20260501
+# Every string and hit below is generated for the tests, many of them malformed on purpose.
 
 
 def python_date(text):
