@@ -1,9 +1,8 @@
 """Iterative graph jobs: shared-image groups and the API's own page chain.
 
-Both loops run a logarithmic number of rounds in practice, keep every round
-a distributed join or aggregate, and cut lineage with ``checkpoint()`` into
-the session's shared checkpoint folder so a lost executor recomputes only
-the last round.
+Both loops run few rounds, keep every round a distributed join or aggregate,
+and cut lineage with ``checkpoint()`` into the session's shared checkpoint
+folder so a lost executor recomputes only the last round.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 from pagemill.functions import outcomes
 from pagemill.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -26,32 +23,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (the smallest node) of every node of an undirected
     graph given as ``src``, ``dst`` string columns.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and always name a node of the same
-    component, so the fixpoint labels every node with its component's
-    minimum.  Each round is one checkpointed table carrying a ``changed``
-    flag, so the convergence test reads materialised rows only."""
+    Labels start as the smallest neighbour and only decrease.  In each round
+    a node takes the smallest label around it, passes that label on to the
+    node its own label names, and then takes the label of its label, so
+    whole groups merge at once and long chains need few rounds.  Rounds go on
+    until no label changes.  Each is one checkpointed table carrying a
+    ``changed`` flag, so the test reads materialised rows only."""
     both = _cut(edges.select("src", "dst")
                 .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                 .distinct())
     labels = _cut(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
                   .withColumnRenamed("src", "node"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         spread = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                  .groupBy("src").agg(F.min("label").alias("_n"))
+                  .groupBy("src").agg(F.min("label").alias("near"))
                   .withColumnRenamed("src", "node"))
-        merged = (labels.join(spread, "node", "left")
-                  .select("node", F.col("label").alias("_old"),
-                          F.least("label", F.coalesce("_n", "label")).alias("label")))
-        jumped = (merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
+        seen = labels.join(spread, "node")
+        own = F.struct(F.col("node"), F.least("label", "near").alias("label"), F.col("label").alias("old"))
+        named = F.struct(F.col("label").alias("node"), F.col("near").alias("label"),
+                         F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        merged = (seen.select(F.explode(F.when(F.col("near") < F.col("label"), F.array(own, named))
+                                        .otherwise(F.array(own))).alias("x"))
+                  .groupBy("x.node").agg(F.min("x.label").alias("label"), F.max("x.old").alias("old")))
+        jumped = (merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("next")),
                               "label", "left")
-                  .select("node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        round_ = _cut(jumped.withColumn("changed", F.col("label") != F.col("_old")).drop("_old"))
+                  .select("node", "old", F.least("label", F.coalesce("next", "label")).alias("label")))
+        round_ = _cut(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
         labels = round_.select("node", "label")
-        if round_.where("changed").limit(1).count() == 0:
-            break
-    return labels
+        if round_.where("changed").isEmpty():
+            return labels
 
 
 ITEM_TAG = "0"
