@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm import mixing, ngram_join, packing, queries, secrets, toxicity
+from pagemill.llm import mixing, ngram_join, packing, queries, secret_scan, toxicity
 from pagemill.session import scratch_path
 
 
@@ -34,9 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with secrets replaced by their kind in brackets."""
-    found = secrets.findings_by_path(docs, secrets.scan_new_blobs(docs))
+    found = secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs))
     changed = F.size("secret_spans") > 0
-    return (found.withColumn("text", secrets.redact(F.col("text"), F.col("secret_spans")))
+    return (found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans")))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

@@ -27,6 +27,8 @@ WORDS = 5
 PERCENT = 80
 #: An n-gram in so many documents is common and comes last in the order.
 COMMON = 16
+#: N-grams that a task packs at a time.
+PACKED = 1 << 22
 #: Sets that are compared with one other set in one task.
 CHUNK = 512
 
@@ -83,17 +85,16 @@ def ngram_set(text: str | None) -> np.ndarray:
     return np.unique(grams)
 
 
-def counted(grams: np.ndarray) -> np.ndarray:
-    """The half of all n-grams whose documents are counted."""
-    return grams[grams >> np.uint64(63) == 0]
+def short(grams: np.ndarray) -> np.ndarray:
+    """The half of each hash that n-grams are counted by."""
+    return grams >> np.uint64(32)
 
 
 def in_order(grams: np.ndarray, shared: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, int]:
     """``grams`` in the global order, and how many lead that no other
-    document holds: counted ones by how common they are, the uncounted
-    before those that are common.  Bitmaps decide, so every set agrees."""
-    low = grams >> np.uint64(63) == 0
-    rank = np.where(low, in_bitmap(shared, grams) + 2 * in_bitmap(common, grams).astype(np.int8), 2)
+    document holds.  Bitmaps decide how common each is, so all sets agree."""
+    place = short(grams)
+    rank = in_bitmap(shared, place).astype(np.int8) + in_bitmap(common, place)
     return grams[np.argsort(rank, kind="stable")], int((rank == 0).sum())
 
 
@@ -108,26 +109,55 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _common_ngrams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of the counted n-grams that two or more documents hold, and of
-    those that ``COMMON`` or more hold."""
-    @F.arrow_udf("array<bigint>")
-    def half(text: pa.Array) -> pa.Array:
-        return _lists([counted(ngram_set(t)) for t in text.to_pylist()])
-
-    repeated = stage(texts.select(F.explode(half("text")).alias("gram")).groupBy("gram").count()
-                     .where(F.col("count") > 1))
+    """Bitmaps of the n-grams that two or more documents hold, and of those
+    that ``COMMON`` or more hold.
+
+    Tasks sort their n-grams into ranges and send each range as one packed
+    row, in which an n-gram occurs once per document, ``COMMON`` times at
+    most, so a passage of very many documents weighs no more."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.linspace(0, 1 << 32, parts + 1).astype(np.uint64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for text in (t for batch in batches for t in batch["text"]):
+            held.append(short(ngram_set(text.as_py())))
+            size += len(held[-1])
+            if size >= PACKED:
+                yield pack(held)
+                held, size = [], 0
+        if size:
+            yield pack(held)
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, times = np.unique(np.concatenate(held), return_counts=True)
+        grams = np.repeat(grams, np.minimum(times, COMMON))
+        cuts = np.searchsorted(grams, edges)
+        rows = [grams[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())],
+                                          ["part", "grams"])
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, times = np.unique(np.frombuffer(b"".join(rows["grams"]), dtype=np.uint32), return_counts=True)
+        kept = times > 1
+        return pd.DataFrame({"gram": grams[kept].astype(np.int64), "common": times[kept] >= COMMON})
+
+    repeated = stage(texts.select("text").mapInArrow(deal, "part int, grams binary")
+                     .groupBy("part").applyInPandas(count, "gram bigint, common boolean"))
     gram = F.col("gram")
-    return build_bitmap(repeated, gram), build_bitmap(repeated.where(F.col("count") >= COMMON), gram)
+    return build_bitmap(repeated, gram), build_bitmap(repeated.where("common"), gram)
 
 
-def linked_in_tree(one: np.ndarray, others: list[np.ndarray]) -> list[int]:
-    """Indices of the ordered sets in ``others`` that are similar to ``one``.
+def overlaps(one: np.ndarray, others: list[np.ndarray], exact: bool = False) -> np.ndarray:
+    """Bounds (low, high) of how many n-grams each of ``others`` shares with
+    ``one``.  They are equal, unless a link was ruled out and ``exact`` is
+    off; then low is 0.
 
     The sets are walked in the order of their prefix tree.  ``missed`` counts,
     for every depth of the current branch, the n-grams that ``one`` lacks."""
     wanted = np.sort(one)
     keys = [x.astype(">u8").tobytes() for x in others]
-    branch, missed, found = np.zeros(0, np.uint64), np.zeros(1, np.int64), []
+    branch, missed, found = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros((len(others), 2), np.int64)
     for i in sorted(range(len(others)), key=keys.__getitem__):
         own = others[i]
         # Similar sets overlap in at least PERCENT / (100 + PERCENT) of their summed sizes.
@@ -135,20 +165,21 @@ def linked_in_tree(one: np.ndarray, others: list[np.ndarray]) -> list[int]:
         depth = min(len(branch), len(own))
         differs = branch[:depth] != own[:depth]
         depth = int(differs.argmax()) if differs.any() else depth
-        if missed[depth] > spare:
+        if missed[depth] > spare and not exact:
             branch, missed = branch[:depth], missed[:depth + 1]
+            found[i] = 0, len(own) - missed[depth]
             continue
         rest = own[depth:]
         place = np.minimum(np.searchsorted(wanted, rest), len(wanted) - 1)
         branch = own
         missed = np.concatenate([missed[:depth + 1], missed[depth] + np.cumsum(wanted[place] != rest)])
-        if missed[-1] <= spare:
-            found.append(i)
+        found[i] = len(own) - missed[-1]
     return found
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) that are similar, as edges ``src``, ``dst``."""
+def _verify(pairs: DataFrame, sets: DataFrame, exact: bool = False) -> DataFrame:
+    """The ``pairs`` (a, b) with bounds ``low`` and ``high`` of their overlap
+    and whether they are ``linked``."""
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "chunks").alias("chunk"))
     rows = dealt.unionByName(dealt.select("a", F.col("a").alias("b"), "chunk").distinct())
@@ -162,10 +193,14 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             arrays = [np.frombuffer(x, dtype=np.uint64) for x in own["grams"]]
             ids = own["b"].to_numpy()
             first = int((ids == a).argmax())
-            out += [(a, int(ids[i])) for i in linked_in_tree(arrays[first], arrays) if i != first]
-        return pd.DataFrame(out, columns=["src", "dst"], dtype="int64")
+            bounds = overlaps(arrays[first], arrays, exact)
+            sizes = np.array([len(x) for x in arrays])
+            linked = (100 + PERCENT) * bounds[:, 0] >= PERCENT * (sizes + sizes[first])
+            out.append(pd.DataFrame({"a": a, "b": ids, "low": bounds[:, 0], "high": bounds[:, 1],
+                                     "linked": linked})[ids != a])
+        return pd.concat(out)
 
-    return rows.groupBy("part").applyInPandas(walk, "src bigint, dst bigint")
+    return rows.groupBy("part").applyInPandas(walk, "a bigint, b bigint, low bigint, high bigint, linked boolean")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,21 +216,22 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     context = docs.sparkSession.sparkContext
     bitmaps = context.broadcast(_common_ngrams(texts))
 
-    @F.arrow_udf("struct<n:bigint,set:bigint,lead:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,own:bigint,set:bigint,lead:array<bigint>>")
     def describe(text: pa.Array) -> pa.Array:
-        sizes, ids, leads = [], [], []
+        sizes, owns, ids, leads = [], [], [], []
         for t in text.to_pylist():
             grams = ngram_set(t)
             ordered, alone = in_order(grams, *bitmaps.value)
             sizes.append(len(grams))
+            owns.append(alone)
             ids.append(set_id(grams) if len(grams) else None)
             # Similar sets share one of their first n - ceil(PERCENT % of n) + 1 n-grams; unique ones match nothing.
             leads.append(ordered[alone:len(grams) - -(-PERCENT * len(grams) // 100) + 1])
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(leads)],
-                                          ["n", "set", "lead"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(owns, pa.int64()),
+                                           pa.array(ids, pa.int64()), _lists(leads)], ["n", "own", "set", "lead"])
 
     described = stage(texts.select("key", describe("text").alias("d")).select("key", "d.*"))
-    leads = stage(described.where(F.size("lead") > 0).select("set", "n", F.explode("lead").alias("gram")).distinct())
+    leads = stage(described.where(F.size("lead") > 0).select("set", "n", "own", F.explode("lead").alias("gram")).distinct())
     groups = _link_sets(texts, leads, context)
     members = described.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     named = members.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("key").alias("component_id"))
@@ -208,12 +244,18 @@ def _link_sets(texts: DataFrame, leads: DataFrame, context) -> DataFrame:
     """``set`` and ``group`` of all sets that are similar to another.
 
     First every set is compared with one other for each leading n-gram they
-    share, which joins most groups of copies.  Then all sets that share one
-    and are not yet in one group are compared."""
-    first = leads.groupBy("gram").agg(F.min(F.struct("set", "n")).alias("a"), F.count("*").alias("sets"))
+    share, the one that has the fewest n-grams of its own, which joins most
+    groups of copies.  Then all sets that share one and are not yet in one
+    group are compared.  Pairs whose sizes and own n-grams rule a link out
+    are left out."""
+    first = leads.groupBy("gram").agg(F.min(F.struct("own", "set", "n")).alias("a"), F.count("*").alias("sets"))
     shared = stage(leads.join(first.where(F.col("sets") > 1), "gram").drop("sets"))
-    near = (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
-    stars = stage(shared.where(F.col("set") != F.col("a.set")).withColumn("m", F.col("a.n")).where(near)
+
+    def possible(n: Column, own: Column, m: Column, other_own: Column) -> Column:
+        return (100 + PERCENT) * F.least(n - own, m - other_own) >= PERCENT * (n + m)
+
+    stars = stage(shared.where((F.col("set") != F.col("a.set"))
+                               & possible(F.col("n"), F.col("own"), F.col("a.n"), F.col("a.own")))
                   .select(F.col("a.set").alias("a"), F.col("set").alias("b")).distinct())
     involved = shared.select("set").distinct()
     wanted = context.broadcast(build_bitmap(involved, F.col("set")))
@@ -230,17 +272,29 @@ def _link_sets(texts: DataFrame, leads: DataFrame, context) -> DataFrame:
 
     sets = stage(texts.select(load("text").alias("s")).where(F.col("s").isNotNull()).select("s.*")
                  .groupBy("set").agg(F.first("grams").alias("grams")))
-    links = stage(_verify(stars, sets))
+    compared = stage(_verify(stars, sets, exact=True))
+    links = compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = connected_components(links)
-    placed = stage(shared.select("gram", "set", "n").join(groups.select(F.col("node").alias("set"), "label"), "set", "left")
-                   .withColumn("group", F.coalesce("label", "set")).drop("label"))
-    mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = placed.join(mixed.select("gram"), "gram")
-    other = open_.select("gram", F.col("set").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    rest = (open_.join(other, "gram").where((F.col("group") < F.col("other")) & near)
-            .select(F.col("set").alias("a"), "b").distinct())
-    tried = stars.select("a", "b").unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    rest = stage(rest.join(tried, ["a", "b"], "left_anti"))
+    # What two sets share lies in the one their n-gram was compared with, or is among the n-grams that neither it
+    # nor only one document holds (``extra``).
+    is_first = F.col("set") == F.col("a")
+    placed = stage(
+        shared.withColumn("a", F.col("a.set"))
+        .join(groups.select(F.col("node").alias("set"), "label"), "set", "left")
+        .join(compared.select("a", F.col("b").alias("set"), "low", "high"), ["a", "set"], "left")
+        .select("gram", "set", "n", F.coalesce("label", "set").alias("group"),
+                F.when(is_first, F.col("n")).otherwise(F.least("high", F.col("n") - F.col("own"))).alias("high"),
+                F.when(is_first, F.lit(0)).otherwise(F.col("n") - F.col("own") - F.coalesce("low", F.lit(0)))
+                .alias("extra")))
+    mixed = placed.groupBy("gram").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+    left = placed.join(mixed.select("gram"), "gram")
+    right = left.select("gram", *[F.col(c).alias(f"{c}_2") for c in left.columns[1:]])
+    most = F.least("high", "high_2") + F.least("extra", "extra_2")
+    rest = stage(left.join(right, "gram")
+                 .where((F.col("group") < F.col("group_2"))
+                        & ((100 + PERCENT) * F.least(most, "n", "n_2") >= PERCENT * (F.col("n") + F.col("n_2"))))
+                 .select(F.col("set").alias("a"), F.col("set_2").alias("b")).distinct())
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_verify(rest, sets)))
+        more = _verify(rest, sets).where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        groups = connected_components(links.unionByName(more))
     return groups.select(F.col("node").alias("set"), F.col("label").alias("group"))

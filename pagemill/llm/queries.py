@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm import (chat, licenses, mixing, ngram_join, packing, pii, quality, secrets, topk, toxicity)
+from pagemill.llm import (chat, licenses, mixing, ngram_join, packing, pii, quality, secret_scan, topk, toxicity)
 from pagemill.session import stage
 
 #: Weights given to the sources in the order of their names, over and over.
@@ -93,7 +93,7 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
 def scan_document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document; every distinct text is scanned once."""
     docs = documents(spark, root).select("doc_id", "text")
-    found = secrets.findings_by_path(docs, secrets.scan_new_blobs(docs))
+    found = secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs))
     return found.select("doc_id", *_span_columns(F.col("secret_spans"), ["assign", "access", "hex"]))
 
 

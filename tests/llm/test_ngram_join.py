@@ -59,7 +59,9 @@ def test_tree_agrees_with_plain_overlap():
     for one in sets[:40]:
         like = [i for i, x in enumerate(sets)
                 if 100 * len(set(x) & set(one)) >= 80 * len(set(x) | set(one))]
-        assert sorted(ngram_join.linked_in_tree(one, sets)) == like
+        for i, (low, high) in enumerate(ngram_join.overlaps(one, sets)):
+            shared = len(set(sets[i]) & set(one))
+            assert low == high == shared if i in like else low <= shared <= high
 
 
 def test_words_are_hashed_alike_wherever_they_stand():

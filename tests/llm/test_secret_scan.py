@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from pagemill.llm import secrets
+from pagemill.llm import secret_scan
 from tests.llm.rows import documents, frame
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -23,7 +23,7 @@ def base(row):
 def test_spans_match_a_plain_search(spark):
     rows = documents(2)
     docs = frame(spark, rows)
-    found = {r["doc_id"]: r for r in secrets.findings_by_path(docs, secrets.scan_new_blobs(docs)).collect()}
+    found = {r["doc_id"]: r for r in secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs)).collect()}
     assert len(found) == len(rows) and any(base(r) for r in found.values())
     for key, text in rows:
         assert base(found[key]) == spans(text), (key, text and text[:80])
@@ -33,27 +33,27 @@ def test_only_unseen_pairs_are_scanned(spark):
     # Made-up credentials.
     old, new = "password = abcdefghij", "token: 1234567890"
     first = spark.createDataFrame([("a", old), ("b", old), ("c", None)], "path string, text string")
-    ledger = secrets.scan_new_blobs(first)
+    ledger = secret_scan.scan_new_blobs(first)
     assert ledger.count() == 2
     later = first.unionByName(spark.createDataFrame([("a", new)], first.schema))
-    fresh = secrets.scan_new_blobs(later, ledger)
+    fresh = secret_scan.scan_new_blobs(later, ledger)
     assert [r["blob"] for r in fresh.collect()] == [later.where(F.col("text") == new).select(
-        secrets.blob_id(F.col("text"))).first()[0]]
-    changed = [r._replace(version=2) if r.kind == "hex" else r for r in secrets.RULES]
-    again = secrets.scan_new_blobs(first, ledger, rules=changed)
+        secret_scan.blob_id(F.col("text"))).first()[0]]
+    changed = [r._replace(version=2) if r.kind == "hex" else r for r in secret_scan.RULES]
+    again = secret_scan.scan_new_blobs(first, ledger, rules=changed)
     assert [r["rules"] for r in again.collect()] == [["hex@2"]] * 2
-    by_path = secrets.findings_by_path(later, ledger.unionByName(fresh))
+    by_path = secret_scan.findings_by_path(later, ledger.unionByName(fresh))
     assert sorted((r["path"], len(r["secret_spans"])) for r in by_path.collect()) == [
         ("a", 1), ("a", 1), ("b", 1), ("c", 0)]
 
 
 def test_redacted_text_keeps_the_rest(spark):
     docs = frame(spark, [(1, "é password = abcdefghij end"), (2, "clean"), (3, None)])
-    found = secrets.findings_by_path(docs, secrets.scan_new_blobs(docs))
-    out = found.withColumn("text", secrets.redact(F.col("text"), F.col("secret_spans")))
+    found = secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs))
+    out = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans")))
     assert [r["text"] for r in out.orderBy("doc_id").collect()] == ["é [assign] end", "clean", None]
 
 
 def test_no_rows(spark):
     docs = frame(spark, [])
-    assert secrets.findings_by_path(docs, secrets.scan_new_blobs(docs)).count() == 0
+    assert secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs)).count() == 0
