@@ -177,8 +177,8 @@ def overlaps(one: np.ndarray, others: list[np.ndarray], exact: bool = False) ->
     return found
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, exact: bool = False) -> DataFrame:
-    """The ``pairs`` (a, b) with bounds ``low`` and ``high`` of their overlap
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) with their overlap, as bounds ``low`` and ``high``,
     and whether they are ``linked``."""
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "chunks").alias("chunk"))
@@ -193,7 +193,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, exact: bool = False) -> DataFrame
             arrays = [np.frombuffer(x, dtype=np.uint64) for x in own["grams"]]
             ids = own["b"].to_numpy()
             first = int((ids == a).argmax())
-            bounds = overlaps(arrays[first], arrays, exact)
+            bounds = overlaps(arrays[first], arrays, exact=True)
             sizes = np.array([len(x) for x in arrays])
             linked = (100 + PERCENT) * bounds[:, 0] >= PERCENT * (sizes + sizes[first])
             out.append(pd.DataFrame({"a": a, "b": ids, "low": bounds[:, 0], "high": bounds[:, 1],
@@ -203,6 +203,41 @@ def _verify(pairs: DataFrame, sets: DataFrame, exact: bool = False) -> DataFrame
     return rows.groupBy("part").applyInPandas(walk, "a bigint, b bigint, low bigint, high bigint, linked boolean")
 
 
+def _link_groups(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets of different groups that were compared with one
+    set ``a``, as edges.  The sets of ``a`` are dealt into chunks and every
+    two chunks meet in one task, so pairs are never written out as rows; of
+    the links between two groups one is enough."""
+    chunk = F.pmod(F.xxhash64("set"), "chunks").cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1),
+                        lambda k: F.struct(F.least(k, "chunk").alias("i"), F.greatest(k, "chunk").alias("j")))
+    parts = max(1, -(-rest.count() // CHUNK))
+    rows = (rest.withColumn("chunk", chunk).withColumn("meet", F.explode(meets))
+            .withColumn("part", F.pmod(F.xxhash64("a", "meet"), F.lit(parts)))
+            .select("part", "a", "meet.i", "meet.j", "set", "group", "high", "extra")
+            .join(sets, "set"))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, own in rows.groupby(["a", "i", "j"]):
+            arrays = [np.frombuffer(x, dtype=np.uint64) for x in own["grams"]]
+            sizes = np.array([len(x) for x in arrays])
+            ids, group, high, extra = (own[c].to_numpy().copy() for c in ("set", "group", "high", "extra"))
+            for x in range(len(ids) - 1):
+                most = np.minimum(np.minimum(high[x], high) + np.minimum(extra[x], extra), np.minimum(sizes[x], sizes))
+                near = (group != group[x]) & ((100 + PERCENT) * most >= PERCENT * (sizes[x] + sizes))
+                near = x + 1 + np.flatnonzero(near[x + 1:])
+                if len(near):
+                    shared = overlaps(arrays[x], [arrays[y] for y in near])[:, 0]
+                    for y in near[(100 + PERCENT) * shared >= PERCENT * (sizes[x] + sizes[near])]:
+                        if group[y] != group[x]:
+                            out.append((ids[x], ids[y]))
+                            group[group == group[y]] = group[x]
+        return pd.DataFrame(out, columns=["src", "dst"], dtype="int64")
+
+    return rows.groupBy("part").applyInPandas(link, "src bigint, dst bigint")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key, ``n_shingles`` (size of its set)
     and ``component_id``, the smallest key reachable over links.
@@ -219,8 +254,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     @F.arrow_udf("struct<n:bigint,own:bigint,set:bigint,lead:array<bigint>>")
     def describe(text: pa.Array) -> pa.Array:
         sizes, owns, ids, leads = [], [], [], []
-        for t in text.to_pylist():
-            grams = ngram_set(t)
+        for t in text:
+            grams = ngram_set(t.as_py())
             ordered, alone = in_order(grams, *bitmaps.value)
             sizes.append(len(grams))
             owns.append(alone)
@@ -245,9 +280,9 @@ def _link_sets(texts: DataFrame, leads: DataFrame, context) -> DataFrame:
 
     First every set is compared with one other for each leading n-gram they
     share, the one that has the fewest n-grams of its own, which joins most
-    groups of copies.  Then all sets that share one and are not yet in one
-    group are compared.  Pairs whose sizes and own n-grams rule a link out
-    are left out."""
+    groups of copies.  Then all sets that met the same one and are not yet in
+    one group are compared.  Pairs whose sizes and known overlaps rule a link
+    out are skipped."""
     first = leads.groupBy("gram").agg(F.min(F.struct("own", "set", "n")).alias("a"), F.count("*").alias("sets"))
     shared = stage(leads.join(first.where(F.col("sets") > 1), "gram").drop("sets"))
 
@@ -260,41 +295,40 @@ def _link_sets(texts: DataFrame, leads: DataFrame, context) -> DataFrame:
     involved = shared.select("set").distinct()
     wanted = context.broadcast(build_bitmap(involved, F.col("set")))
 
-    @F.arrow_udf("struct<set:bigint,grams:binary>")
-    def load(text: pa.Array) -> pa.Array:
-        out = []
-        for t in text.to_pylist():
-            grams = ngram_set(t)
-            name = set_id(grams) if len(grams) else 0
-            keep = len(grams) and in_bitmap(wanted.value, np.array([name], dtype=np.uint64))[0]
-            out.append({"set": name, "grams": grams.tobytes()} if keep else None)
-        return pa.array(out, pa.struct([("set", pa.int64()), ("grams", pa.binary())]))
+    schema = pa.schema([("set", pa.int64()), ("grams", pa.binary())])
 
-    sets = stage(texts.select(load("text").alias("s")).where(F.col("s").isNotNull()).select("s.*")
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for text in (t for batch in batches for t in batch["text"]):
+            grams = ngram_set(text.as_py())
+            name = set_id(grams) if len(grams) else 0
+            if len(grams) and in_bitmap(wanted.value, np.array([name], dtype=np.uint64))[0]:
+                held.append({"set": name, "grams": grams.tobytes()})
+                if len(held) == CHUNK:
+                    yield pa.RecordBatch.from_pylist(held, schema)
+                    held = []
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    sets = stage(texts.select("text").mapInArrow(load, "set bigint, grams binary")
                  .groupBy("set").agg(F.first("grams").alias("grams")))
-    compared = stage(_verify(stars, sets, exact=True))
+    compared = stage(_compare(stars, sets))
     links = compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = connected_components(links)
     # What two sets share lies in the one their n-gram was compared with, or is among the n-grams that neither it
     # nor only one document holds (``extra``).
     is_first = F.col("set") == F.col("a")
     placed = stage(
-        shared.withColumn("a", F.col("a.set"))
+        shared.withColumn("a", F.col("a.set")).drop("gram").distinct()
         .join(groups.select(F.col("node").alias("set"), "label"), "set", "left")
         .join(compared.select("a", F.col("b").alias("set"), "low", "high"), ["a", "set"], "left")
-        .select("gram", "set", "n", F.coalesce("label", "set").alias("group"),
+        .select("a", "set", F.coalesce("label", "set").alias("group"),
                 F.when(is_first, F.col("n")).otherwise(F.least("high", F.col("n") - F.col("own"))).alias("high"),
                 F.when(is_first, F.lit(0)).otherwise(F.col("n") - F.col("own") - F.coalesce("low", F.lit(0)))
                 .alias("extra")))
-    mixed = placed.groupBy("gram").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
-    left = placed.join(mixed.select("gram"), "gram")
-    right = left.select("gram", *[F.col(c).alias(f"{c}_2") for c in left.columns[1:]])
-    most = F.least("high", "high_2") + F.least("extra", "extra_2")
-    rest = stage(left.join(right, "gram")
-                 .where((F.col("group") < F.col("group_2"))
-                        & ((100 + PERCENT) * F.least(most, "n", "n_2") >= PERCENT * (F.col("n") + F.col("n_2"))))
-                 .select(F.col("set").alias("a"), F.col("set_2").alias("b")).distinct())
+    mixed = (placed.groupBy("a").agg(F.min("group").alias("first"), F.max("group").alias("last"),
+                                     F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+             .where("first < last").select("a", "chunks"))
+    rest = stage(placed.join(mixed, "a"))
     if not rest.isEmpty():
-        more = _verify(rest, sets).where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        groups = connected_components(links.unionByName(more))
+        groups = connected_components(links.unionByName(_link_groups(rest, sets)))
     return groups.select(F.col("node").alias("set"), F.col("label").alias("group"))
