@@ -7,7 +7,7 @@ JSON with an array at ``collection.items``; every hit stays a VARIANT element
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NOT_JSON = "not_json"
@@ -15,9 +15,17 @@ NO_ITEMS = "no_items"
 
 
 def body_variant(body: Column) -> Column:
-    """The body as a VARIANT, null unless it is valid UTF-8 JSON."""
+    """The body as a VARIANT, null unless it is one valid UTF-8 JSON document.
+
+    The parser stops after the first document, so the body is read as the
+    first element of an array whose closing element must follow at once.  Of
+    a repeated key the last value counts, which is a setting of the session."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = body.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    closed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    elements = F.array(F.try_variant_get(closed, "$", "array<variant>"))
+    whole = lambda x: (F.size(x) == 2) & (F.try_variant_get(F.get(x, 1), "$", "string") == "end")
+    return F.get(F.transform(elements, lambda x: F.when(whole(x), F.get(x, 0))), 0)
 
 
 def items(envelope: Column) -> Column:

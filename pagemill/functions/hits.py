@@ -41,7 +41,7 @@ NULL_HREF = "null_href"
 # leading zero, literal T and Z in either case.
 DATE_PATTERN = (
     r"^(\d{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])"
-    r"[Tt](2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)[Zz]$"
+    r"[Tt](2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)[Zz]\z"
 )
 
 

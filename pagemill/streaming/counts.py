@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from pagemill.session import checkpoint_root, scratch_path, ship_package
 from pagemill.sources import captured
 from pagemill.streaming.common import batch_path, run_until_caught_up, write_batch
 
+#: Below any fetch time, in microseconds.
+NEVER = -(1 << 62)
 LATENESS = dt.timedelta(days=4)
 
 _SEEN = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())])
@@ -57,22 +60,30 @@ def _flag_late(rows: DataFrame, carried_max: int | None, lateness: dt.timedelta)
     cut = int(lateness.total_seconds() * 1_000_000)
 
     def scan(batches):
+        # The largest fetch time before the last capture time seen, that time, and the largest at it.
+        done, last, at_last = None, None, None
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(late=pd.Series(dtype=bool)).drop(columns=["_pid", "_f", "_c"])
                 continue
-            pdf = pdf.sort_values("_c", kind="stable")
-            start = before.get(int(pdf["_pid"].iloc[0]))
-            per_time = pdf.groupby("_c", sort=True)["_f"].max().cummax().shift(1)
-            prior = pdf["_c"].map(per_time)
-            if start is not None:
-                prior = prior.fillna(start).clip(lower=start)
-            late = prior.notna() & (pdf["_f"] < prior - cut)
+            if done is None:
+                start = before.get(int(pdf["_pid"].iloc[0]))
+                done = at_last = NEVER if start is None else start
+            per_time = pdf.groupby("_c", sort=True)["_f"].max()
+            largest = per_time.to_numpy(copy=True)
+            if per_time.index[0] == last:
+                largest[0] = max(largest[0], at_last)
+            else:
+                done = max(done, at_last)
+            priors = np.maximum.accumulate(np.concatenate([[done], largest[:-1]]))
+            done, last, at_last = priors[-1], per_time.index[-1], largest[-1]
+            prior = pdf["_c"].map(pd.Series(priors, index=per_time.index))
+            late = (prior > NEVER) & (pdf["_f"] < prior - cut)
             yield pdf.assign(late=late.astype(bool)).drop(columns=["_pid", "_f", "_c"])
 
     schema = T.StructType([f for f in ranged.schema.fields if f.name not in ("_pid", "_f", "_c")] +
                           [T.StructField("late", T.BooleanType())])
-    return ranged.mapInPandas(scan, schema)
+    return ranged.sortWithinPartitions("_c").mapInPandas(scan, schema)
 
 
 def outcome_counts_writer(spark: SparkSession, root: str, out_dir: str, lateness: dt.timedelta = LATENESS,

@@ -36,17 +36,16 @@ def envelope(items, total=None, next_href=None):
     return {"collection": collection}
 
 
-def hit(item_id="hst-19-0042", title="A made-up image of a crater field", description="a description",
-        date="1969-07-21T00:00:00Z", links=None, drop=(), data_extra=None):
-    d = {"center": "JSC", "date_created": date, "description": description, "media_type": "image",
+def hit(item_id="orb-7-118", title="Night side, third pass", description="Long exposure, lamp off",
+        date="2011-03-09T17:45:10Z", links=None, drop=(), data_extra=None):
+    d = {"center": "LAB2", "date_created": date, "description": description, "media_type": "image",
          "item_id": item_id, "title": title}
     for key in drop:
         d.pop(key, None)
     data = [d] + (data_extra or [])
     if links is None:
-        links = [{"href": "https//images-assets.example/animage.jpg", "rel": "preview", "render": "image"},
-                 {"href": "https://images-assets.example/captions.srt", "rel": "captions", "render": "text"}]
-    return {"href": "https://images-assets.example/collection.json", "data": data, "links": links}
+        links = [{"href": "https//files.example/p3/night~small.png", "rel": "preview", "render": "image"}]
+    return {"href": "https://files.example/p3/", "data": data, "links": links}
 
 
 def runs(spark, rows):

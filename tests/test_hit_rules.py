@@ -26,13 +26,13 @@ def test_golden_hit(spark):
     parsed, rejected = parse_one(spark, hit())
     assert rejected == []
     (row,) = parsed
-    assert row.item_id == "hst-19-0042"
-    assert row.title == "A made-up image of a crater field"
-    assert row.description == "a description"
-    assert epoch(row.date_created) == EPOCH_1969_07_21
-    assert row.image_href == "https//images-assets.example/animage.jpg"
-    assert row.original_image_file_name == "animage.jpg"
-    assert row.image_file_extension == ".jpg"
+    assert row.item_id == "orb-7-118"
+    assert row.title == "Night side, third pass"
+    assert row.description == "Long exposure, lamp off"
+    assert epoch(row.date_created) == 1299692710  # 2011-03-09T17:45:10Z
+    assert row.image_href == "https//files.example/p3/night~small.png"
+    assert row.original_image_file_name == "night~small.png"
+    assert row.image_file_extension == ".png"
 
 
 def test_description_absent_null_empty(spark):
@@ -53,7 +53,7 @@ def test_first_data_element_and_first_image_link(spark):
              {"href": "https://h.example/b.gif", "render": "image"}]
     second = {"item_id": "other", "title": "x", "date_created": "2000-01-01T00:00:00Z"}
     parsed, _ = parse_one(spark, hit(links=links, data_extra=[second]))
-    assert parsed[0].item_id == "hst-19-0042"
+    assert parsed[0].item_id == "orb-7-118"
     assert parsed[0].image_href == "https://h.example/a.PNG"
 
 
@@ -63,7 +63,7 @@ def test_unpadded_and_lower_case_dates(spark, date):
     assert epoch(parsed[0].date_created) == EPOCH_1969_07_21
 
 
-@pytest.mark.parametrize("date", ["1969-07-21", "1969-07-21T00:00:00.5Z", "1969-07-21T00:00:00+02",
+@pytest.mark.parametrize("date", ["1969-07-21T00:00:00Z\n", "1969-07-21", "1969-07-21T00:00:00.5Z", "1969-07-21T00:00:00+02",
                                   "2023-02-30T00:00:00Z", "1969-07-21T24:00:00Z", "69-07-21T00:00:00Z", None, 5])
 def test_bad_dates_are_quarantined(spark, date):
     parsed, rejected = parse_one(spark, hit(date=date))

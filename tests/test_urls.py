@@ -12,7 +12,7 @@ def one(spark, expr, value):
 
 
 @pytest.mark.parametrize("url, bucket, key", [
-    ("s3://abucket/dir1/dir2/data1.svg", "abucket", "dir1/dir2/data1.svg"),
+    ("s3://maps/z7/tile 12.png", "maps", "z7/tile 12.png"),
     ("s3://b/", "b", ""),
     ("s3:///k", "", "k"),
     ("s3://b//k", "b", "/k"),
@@ -24,7 +24,7 @@ def test_valid_object_urls(spark, url, bucket, key):
     assert (one(spark, urls.object_bucket, url), one(spark, urls.object_key, url)) == (bucket, key)
 
 
-@pytest.mark.parametrize("url", ["abucket/dir1/data1.png", "", "s3://b", "s3a://b/k", "S3://b/k", None])
+@pytest.mark.parametrize("url", ["maps/z7/tile.png", "", "s3://b", "s3a://b/k", "S3://b/k", None])
 def test_invalid_object_urls(spark, url):
     assert one(spark, urls.object_url_valid, url) is False
     assert one(spark, urls.object_bucket, url) is None and one(spark, urls.object_key, url) is None
