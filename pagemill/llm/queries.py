@@ -63,8 +63,8 @@ def held_out(key: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
     """A model trained on the labelled ``docs`` that are not held out."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return toxicity.train_toxicity(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    shown = ~held_out(F.col("doc_id"))
+    return toxicity.train_toxicity(docs.where(shown), spark.read.parquet(f"{root}/labels.parquet").where(shown))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
