@@ -33,13 +33,21 @@ def build_session(master: str | None = None, app_name: str = "pagemill",
     return builder.getOrCreate()
 
 
+def runs_locally(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Only when the setting is unset (a local session, as in tests) is a fresh
-    local folder created and recorded in the session."""
+    Only when the setting is unset in a local session, as in tests, is a
+    fresh local folder created and recorded in the session; on a cluster the
+    executors could not share it, so an unset folder is an error there."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not runs_locally(spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="pagemill-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
