@@ -1,24 +1,29 @@
 """Store image objects continuously as downloads land.
 
-The records are a static table; each object URL of a run has one chosen
-record (its smallest page and hit).  Downloads stream in; the state keeps,
+The records are a static table, taken when the stream starts: pages must be
+captured before the downloads they lead to are read.  Each object URL of a run
+has one chosen record (its smallest page and hit).  Downloads stream in; the state keeps,
 per (run, object URL), only the id of the preferred download seen so far
 (URL equal to the record's image URL, then latest fetch, then larger id), so
 image bytes never enter the state store.  When a micro-batch changes a
-choice, the object is written from that batch's bytes and the decision is
-logged; the final objects are the latest decisions whose outcome is kept.
+choice, the decision is logged; the final objects are the latest decisions
+whose outcome is kept.  Runs can claim the same key: the store holds the bytes
+of the latest run that has an object for it, in whatever order downloads land.
+If that run's choice turns into a failed download, the next latest run's
+object is put back; if no run is left, the stored object stays, as nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.functions import content, outcomes, urls
 from pagemill.operators import records as record_ops
-from pagemill.session import scratch_path, ship_package
-from pagemill.sinks.objects import write_objects
+from pagemill.session import scratch_path, stage
+from pagemill.sinks.objects import register, write_objects
 from pagemill.sources import captured
 from pagemill.streaming.common import latest_per_key, run_until_caught_up, write_batch
 
@@ -57,13 +62,32 @@ def _keep_better_choice(key, batches, state):
     yield rows.iloc[[0]]
 
 
+def object_data() -> Column:
+    """The bytes a download stores: its body, nothing once its retries ran
+    out, null if it is not kept."""
+    outcome = outcomes.asset_outcome(F.col("status"), F.col("error"))
+    return (F.when(outcome == outcomes.OK, F.col("body"))
+            .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))))
+
+
+def key_owners(decisions: DataFrame, starts: DataFrame) -> DataFrame:
+    """``s3_url``, ``run_id`` and ``download_id`` of the object each URL
+    holds: that of the run started last among those that keep one."""
+    return (decisions.where(outcomes.asset_kept(F.col("asset_outcome")) & F.col("bucket").isNotNull())
+            .join(starts, "run_id", "left").groupBy("s3_url")
+            .agg(F.max_by(F.struct("run_id", "download_id"), F.struct("run_started", "run_id")).alias("_o"))
+            .select("s3_url", "_o.*"))
+
+
 def objects_writer(spark: SparkSession, root: str, store_uri: str, out_dir: str,
                    max_files_per_trigger: int | None = None):
     """The stream storing objects as their choices are made; the decisions
     are logged below ``out_dir`` (:func:`final_objects`)."""
-    ship_package(spark)
-    chosen = chosen_records(record_ops.search_records(captured.page_responses(spark, root),
-                                                      captured.ingest_runs(spark, root)))
+    register(spark)  # here, as the sessions of micro-batches take over the formats of this one
+    runs = captured.ingest_runs(spark, root)
+    # Staged once, so that micro-batches do not parse the pages again.
+    chosen = stage(chosen_records(record_ops.search_records(captured.page_responses(spark, root), runs)))
+    starts = runs.groupBy("run_id").agg(F.max("started_at").alias("run_started"))
     downloads = captured.read_stream(spark, root, "asset_responses", max_files_per_trigger).dropDuplicates(
         ["download_id"])
     candidates = (downloads.join(chosen, ["run_id", "item_id"])
@@ -72,22 +96,30 @@ def objects_writer(spark: SparkSession, root: str, store_uri: str, out_dir: str,
                           F.unix_micros("fetched_at").alias("fetched_micros"), "status", "error", "body"))
     changed = candidates.groupBy("run_id", "s3_url").applyInPandasWithState(
         _keep_better_choice, _CANDIDATE, _CHOICE_STATE, "update", "NoTimeout")
+    safe = F.lit(not store_uri.startswith("folder:")) | urls.unsafe_key_reason(F.col("s3_url")).isNull()
+
+    def store(owned: DataFrame) -> None:
+        write_objects(owned.where(safe).select(urls.object_bucket(F.col("s3_url")).alias("bucket"),
+                                               urls.object_key(F.col("s3_url")).alias("key"), "data"), store_uri)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        outcome = outcomes.asset_outcome(F.col("status"), F.col("error"))
-        data = (F.when(outcome == outcomes.OK, F.col("body"))
-                .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))))
         decisions = batch.select(
-            "run_id", "s3_url", "download_id", outcome.alias("asset_outcome"),
-            urls.object_bucket(F.col("s3_url")).alias("bucket"), urls.object_key(F.col("s3_url")).alias("key"),
-            data.alias("data")).persist()
-        storable = decisions.where(outcomes.asset_kept(F.col("asset_outcome")) & F.col("bucket").isNotNull())
-        safe = F.lit(not store_uri.startswith("folder:")) | urls.unsafe_key_reason(F.col("s3_url")).isNull()
-        write_objects(storable.where(safe), store_uri)
+            "run_id", "s3_url", "download_id",
+            outcomes.asset_outcome(F.col("status"), F.col("error")).alias("asset_outcome"),
+            urls.object_bucket(F.col("s3_url")).alias("bucket"), object_data().alias("data")).persist()
         write_batch(decisions.select("run_id", "s3_url", "download_id", "asset_outcome", "bucket",
                                      content.byte_length(F.col("data")).alias("size"),
                                      content.sha256_hex(F.col("data")).alias("sha256")),
                     f"{out_dir}/decisions", batch_id)
+        current = latest_per_key(spark.read.parquet(f"{out_dir}/decisions"), ["run_id", "s3_url"])
+        owners = stage(key_owners(current.join(decisions.select("s3_url"), "s3_url", "left_semi"), starts))
+        store(decisions.join(owners, ["run_id", "s3_url", "download_id"]))
+        # A choice that failed may have replaced a stored one: put back what the URL's owner downloaded earlier.
+        failed = decisions.where(~outcomes.asset_kept(F.col("asset_outcome"))).select("s3_url")
+        lost = stage(owners.join(failed, "s3_url", "left_semi").select("s3_url", "download_id"))
+        if not lost.isEmpty():
+            earlier = captured.asset_responses(spark, root).select("download_id", object_data().alias("data"))
+            store(earlier.join(lost, "download_id").dropDuplicates(["s3_url"]))
         decisions.unpersist()
 
     return changed.writeStream.outputMode("update").foreachBatch(write)

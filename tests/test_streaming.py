@@ -1,6 +1,7 @@
 """Streaming jobs: stopped part-way and restarted, they end with exactly the
 batch results, no row lost or counted twice."""
 
+import hashlib
 import os
 import shutil
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pagemill.functions import urls
 from pagemill.operators import hits as hit_ops
 from pagemill.plans import assets as asset_jobs
 from pagemill.sources import captured
@@ -19,7 +21,7 @@ STREAMED = ["page_responses", "asset_responses"]
 PARTS = 3
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def landing(data_dir, tmp_path_factory):
     """A copy of the sf0.01 tables whose captures are split, in capture order,
     into files; only the first two files have landed yet."""
@@ -137,15 +139,32 @@ def test_run_progress(spark, data_dir, landing, tmp_path):
 
 def test_objects_from_downloads(spark, data_dir, landing, tmp_path):
     store = f"folder:{tmp_path / 'store'}"
+    land_rest({"page_responses": landing[1]["page_responses"]})  # the records are complete, downloads still land
     final = run_twice(landing, lambda r, o, c: objects.objects_from_downloads(spark, r, store, o, c, 1), tmp_path)
     root = os.path.join(data_dir, "sf0.01")
     expected = asset_jobs.store_search_objects(spark, root).select("run_id", "s3_url", "size", "sha256")
     assert rows(final) == rows(expected)
-    stored = final.where(F.col("size") > 0).first()
-    bucket, key = stored.s3_url.split("/", 3)[2:]
-    import hashlib
-    with open(tmp_path / "store" / bucket / key, "rb") as fh:
-        assert hashlib.sha256(fh.read()).hexdigest() == stored.sha256
+    # Several runs claim one key: the run started last has it.
+    starts = {r.run_id: (r.started_at, r.run_id) for r in captured.ingest_runs(spark, root).collect()}
+    owner = {}
+    for row in expected.where(urls.unsafe_key_reason(F.col("s3_url")).isNull()).collect():
+        if row.s3_url not in owner or starts[row.run_id] > starts[owner[row.s3_url].run_id]:
+            owner[row.s3_url] = row
+    assert 0 < len(owner) < expected.count()
+    for url, row in owner.items():
+        bucket, key = url.split("/", 3)[2:]
+        stored = (tmp_path / "store" / bucket / key).read_bytes()
+        assert (len(stored), hashlib.sha256(stored).hexdigest()) == (row.size, row.sha256)
+
+
+def test_a_url_belongs_to_the_latest_run_that_keeps_an_object(spark):
+    decisions = spark.createDataFrame(
+        [(1, "s3://b/x", 10, "ok", "b"), (2, "s3://b/x", 20, "ok", "b"), (3, "s3://b/x", 30, "transport_error", "b"),
+         (1, "s3://b/y", 11, "retries_exhausted", "b"), (3, "s3://b/z", 31, "transport_error", "b")],
+        "run_id long, s3_url string, download_id long, asset_outcome string, bucket string")
+    starts = spark.createDataFrame([(1, 5), (2, 4), (3, 9)], "run_id long, run_started int")
+    assert {tuple(r) for r in objects.key_owners(decisions, starts).collect()} == {
+        ("s3://b/x", 1, 10), ("s3://b/y", 1, 11)}
 
 
 def test_streams_on_tables_with_nulls_and_repeats(spark, data_dir, tmp_path):
