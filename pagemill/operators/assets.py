@@ -3,14 +3,17 @@ objects a run stores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions import content
 from pagemill.functions import outcomes
 from pagemill.functions import urls
+from pagemill.session import stage_table
 
 MISSING = "missing"
+NO_URL = "no_url"
+INVALID_URL = "invalid_url"
 
 
 def distinct_downloads(asset_responses: DataFrame, columns: list[str]) -> DataFrame:
@@ -69,15 +72,28 @@ def download_outcomes(asset_responses: DataFrame) -> DataFrame:
         .dropDuplicates(["download_id"]))
 
 
-def ok_bodies(asset_responses: DataFrame) -> DataFrame:
+def ok_bodies(asset_responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Bodies of ok downloads only, one per ``download_id``.  Failed and
     throttled downloads never store their bytes (retries that ran out store
     empty bytes), so their bodies are filtered out at the scan and never
-    cross a shuffle."""
-    ok = asset_responses.where(F.col("status") == 200)
-    return (ok.where(outcomes.asset_outcome(F.col("status"), F.col("error")) == outcomes.OK)
-            .select("download_id", F.col("body").alias("_body"))
-            .dropDuplicates(["download_id"]))
+    cross a shuffle.
+
+    With ``chosen``, a table staged by :func:`pagemill.session.stage_table`,
+    only the downloads it names are kept.  Its size is known, so Spark can
+    drop the other bodies before any shuffle."""
+    ok = (asset_responses.where(F.col("status") == 200)
+          .where(outcomes.asset_outcome(F.col("status"), F.col("error")) == outcomes.OK)
+          .select("download_id", F.col("body").alias("_body")))
+    if chosen is not None:
+        ok = ok.join(chosen.select("download_id"), "download_id", "left_semi")
+    return ok.dropDuplicates(["download_id"])
+
+
+def filled_downloads(asset_responses: DataFrame) -> DataFrame:
+    """Ids, URLs and fetch times of the ok downloads that hold bytes, one row each."""
+    return (asset_responses.where((F.col("status") == 200) & (F.octet_length("body") > 0))
+            .where(outcomes.asset_outcome(F.col("status"), F.col("error")) == outcomes.OK)
+            .select("download_id", "url", "fetched_at").dropDuplicates(["download_id"]))
 
 
 def stored_bytes(outcome, body):
@@ -116,37 +132,53 @@ def choose_object_records(with_outcomes: DataFrame) -> DataFrame:
             .select("run_id", "image_s3_url", "_c.*"))
 
 
-def store_search_objects(with_outcomes: DataFrame, asset_responses: DataFrame) -> DataFrame:
-    """One object per run and object URL: the record with the smallest
-    (page_id, hit_index) among the run's records with that URL decides, and
-    only kept outcomes (ok, or retries ran out, stored empty) give an object.
-
-    The choice is made on narrow columns; bytes are joined only to the
-    chosen downloads."""
-    url = F.col("image_s3_url")
-    chosen = (choose_object_records(with_outcomes)
-              .where(outcomes.asset_kept(F.col("asset_outcome")) & urls.object_url_valid(url)))
-    data = F.col("image_bytes")
-    return (chosen.join(ok_bodies(asset_responses), "download_id", "left")
-            .withColumn("image_bytes", stored_bytes(F.col("asset_outcome"), F.col("_body")))
-            .select("run_id", url.alias("s3_url"),
-                    urls.object_bucket(url).alias("bucket"), urls.object_key(url).alias("key"),
-                    content.byte_length(data).alias("size"), content.sha256_hex(data).alias("sha256"),
-                    data.alias("data")))
+def _stores_object() -> Column:
+    return outcomes.asset_kept(F.col("asset_outcome")) & urls.object_url_valid(F.col("image_s3_url"))
 
 
-def project_objects(with_bytes: DataFrame) -> DataFrame:
-    """The object rows of records with bytes: ``image_s3_url`` as ``s3_url``
-    and ``image_bytes`` as ``data``."""
-    return with_bytes.select(F.col("image_s3_url").alias("s3_url"), F.col("image_bytes").alias("data"))
+def choose_objects(with_outcomes: DataFrame) -> DataFrame:
+    """One row per run and object URL that gets an object: the record with
+    the smallest (page_id, hit_index) among the run's records with that URL
+    decides, and only kept outcomes (ok, or retries ran out, stored empty)
+    give an object.  Narrow columns only."""
+    url = F.col("image_s3_url")
+    return (choose_object_records(with_outcomes).where(_stores_object())
+            .select("run_id", url.alias("s3_url"), urls.object_bucket(url).alias("bucket"),
+                    urls.object_key(url).alias("key"), "asset_outcome", "download_id"))
+
+
+def with_object_bytes(chosen: DataFrame, asset_responses: DataFrame) -> DataFrame:
+    """Add ``size``, ``sha256`` and ``data`` to chosen objects.  The choice is
+    staged first, so bytes move for chosen downloads only."""
+    chosen = stage_table(chosen)
+    return (chosen.join(ok_bodies(asset_responses, chosen), "download_id", "left")
+            .withColumn("data", stored_bytes(F.col("asset_outcome"), F.col("_body")))
+            .withColumn("size", content.byte_length(F.col("data")))
+            .withColumn("sha256", content.sha256_hex(F.col("data")))
+            .drop("_body"))
 
 
-def failed_object_records(with_outcomes: DataFrame) -> DataFrame:
-    """Records whose download failed or was never made, or whose object URL
-    is invalid: the ingestion stores nothing for them."""
+def store_search_objects(with_outcomes: DataFrame, asset_responses: DataFrame) -> DataFrame:
+    """The objects of every run (:func:`choose_objects`) with their bytes."""
+    return with_object_bytes(choose_objects(with_outcomes), asset_responses).select(
+        "run_id", "s3_url", "bucket", "key", "size", "sha256", "data")
+
+
+def quarantined_downloads(with_outcomes: DataFrame) -> DataFrame:
+    """Records whose run stored no object at their URL, with the reason: no
+    URL, an invalid one, or the outcome of the download that decides the
+    object.  A record whose own download failed is left out when another
+    record of its run stored an object at the same URL."""
+    decided = choose_object_records(with_outcomes).select(
+        "run_id", "image_s3_url", _stores_object().alias("_stored"), F.col("asset_outcome").alias("_decisive"))
     url = F.col("image_s3_url")
-    return with_outcomes.where(
-        ~outcomes.asset_kept(F.col("asset_outcome")) | url.isNull() | ~urls.object_url_valid(url))
+    reason = (F.when(url.isNull(), F.lit(NO_URL))
+              .when(~urls.object_url_valid(url), F.lit(INVALID_URL))
+              .otherwise(F.col("_decisive")))
+    return (with_outcomes.join(decided, ["run_id", "image_s3_url"], "left")
+            .where(~F.coalesce("_stored", F.lit(False)))
+            .select("run_id", "page_id", "hit_index", "item_id", "image_href", "image_s3_url",
+                    reason.alias("reason")))
 
 
 def duplicate_asset_bodies(asset_responses: DataFrame) -> DataFrame:

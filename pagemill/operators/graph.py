@@ -123,3 +123,31 @@ def walk_next_links(answers: DataFrame) -> DataFrame:
     pages = answers.select("response_id", "page_id").dropDuplicates(["response_id"])
     return (reached.join(pages, "response_id", "left")
             .select("run_id", F.col("step").cast("int").alias("step"), "response_id", "page_id"))
+
+
+CHAIN_ONLY = "chain_only"
+PLAN_ONLY = "plan_only"
+
+
+def compare_walk_with_plan(answers: DataFrame, planned: DataFrame) -> DataFrame:
+    """Pages that only the API's chain of ``next`` links reaches, and pages
+    that only the plan requests, for runs that have a plan.
+
+    The probe holds page 1.  The link of the walk's last answer names a page
+    too, captured or not."""
+    walk = _cut(walk_next_links(answers))
+    last = walk.groupBy("run_id").agg(F.max_by("response_id", "step").alias("response_id"))
+    linked = answers.where((F.col("outcome") == outcomes.OK) & F.col("readable")).select("response_id", "next_href")
+    number = F.regexp_extract(F.col("next_href"), r"[?&]page=(-?[0-9]+)(?:[&#]|$)", 1)
+    beyond = (last.join(linked, "response_id")
+              .select("run_id", number.try_cast("bigint").alias("page_id")).where(F.col("page_id").isNotNull()))
+    first_page = F.lit(1).cast("bigint")
+    chain = walk.select("run_id", F.coalesce("page_id", first_page).alias("page_id")).unionByName(beyond)
+    sides = (chain.withColumn("_planned", F.lit(False))
+             .unionByName(planned.select("run_id", "page_id", F.lit(True).alias("_planned")))
+             .groupBy("run_id", "page_id")
+             .agg(F.bool_or("_planned").alias("_in_plan"), F.bool_and("_planned").alias("_only_plan")))
+    return (sides.where(F.col("_only_plan") | ~F.col("_in_plan"))
+            .join(planned.select("run_id").distinct(), "run_id", "left_semi")
+            .select("run_id", "page_id",
+                    F.when(F.col("_in_plan"), F.lit(PLAN_ONLY)).otherwise(F.lit(CHAIN_ONLY)).alias("side")))

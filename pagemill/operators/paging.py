@@ -8,13 +8,13 @@ budget computations use closed forms instead of enumerating pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions import outcomes
 from pagemill.functions import urls
 from pagemill.operators import responses
-from pagemill.session import stage
+from pagemill.session import stage, stage_table
 
 DEFAULT_SEARCH_BASE = "https://api.imgarchive.example/search"
 # Rate limit the search API states, in requests per hour.
@@ -129,6 +129,38 @@ def request_budget_per_run(probe_totals: DataFrame) -> DataFrame:
         ((1 + pages + hits) / F.lit(float(REQUESTS_PER_HOUR_LIMIT))).alias("hours"))
 
 
+def schedule_requests_by_hour(probe_totals: DataFrame, ingest_runs: DataFrame,
+                              limit: int = REQUESTS_PER_HOUR_LIMIT) -> DataFrame:
+    """The hours in which each sampled page and its downloads are requested
+    when all runs share one queue of ``limit`` requests an hour.
+
+    Runs queue by start, and a run's pages in order, each followed by its
+    downloads.  All pages before a sampled one are full, so its place within
+    the run is a product.  The place of a run is a running total over runs,
+    taken over days first and then within each day, so no task sorts all runs."""
+    usable = probe_totals.where((F.col("total_hits") >= 0) & (F.col("page_size") >= 1)
+                                & (F.col("sampling_factor") >= 1))
+    size, k = F.col("page_size").cast("bigint"), F.col("sampling_factor").cast("bigint")
+    pages, hits = _budget_terms(F.col("total_hits"), size, k)
+    queue = stage_table(usable.join(ingest_runs.select("run_id", "started_at"), "run_id").select(
+        "run_id", "total_hits", "page_size", "sampling_factor", "started_at",
+        F.to_date("started_at").alias("_day"), (pages + hits).alias("_n")))
+    days = queue.groupBy("_day").agg(F.sum("_n").alias("_of_day"))
+    before_day = days.select("_day", (F.sum("_of_day").over(Window.orderBy("_day")) - F.col("_of_day")).alias("_d"))
+    within = Window.partitionBy("_day").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    places = (queue.withColumn("_r", F.sum("_n").over(within) - F.col("_n")).join(before_day, "_day")
+              .select("run_id", "total_hits", (F.col("_d") + F.col("_r")).alias("_place")))
+    before = (F.col("page_id") - 1)
+    requests = 1 + F.least(size, F.greatest(F.lit(0).cast("bigint"), F.col("total_hits") - before * size))
+    first = F.col("_place") + F.call_function("div", before, k) * (1 + size)
+    hour_limit = F.lit(limit).cast("bigint")
+    return (sampled_pages(queue).join(places, "run_id")
+            .withColumn("requests", requests).withColumn("_first", first)
+            .select("run_id", "page_id", "requests",
+                    F.call_function("div", "_first", hour_limit).alias("first_hour"),
+                    F.call_function("div", F.col("_first") + F.col("requests") - 1, hour_limit).alias("last_hour")))
+
+
 def choose_sampling_factor(probe_totals: DataFrame, budget: int = REQUESTS_PER_HOUR_LIMIT) -> DataFrame:
     """Smallest factor k >= 1 whose requests fit ``budget``, null when none does.
 
@@ -202,24 +234,35 @@ UNFINISHED_STATES = ("stopped", "running", "failed")
 PROBE_PENDING = "probe"
 
 
+def pending_pages(planned: DataFrame, page_responses: DataFrame) -> DataFrame:
+    """Planned pages that still need a request, with the reason: no answer,
+    an unreadable one, or a request that failed on the way."""
+    latest = responses.latest_page_answers(responses.answers(
+        page_responses.where(F.col("page_id").isNotNull())))
+    done = (F.col("outcome").isin(outcomes.EXHAUSTED, outcomes.API_ERROR)
+            | ((F.col("outcome") == outcomes.OK) & F.col("readable")))
+    return (planned.select("run_id", "page_id")
+            .join(latest.select("run_id", "page_id", "outcome", "readable"), ["run_id", "page_id"], "left")
+            .where(~F.coalesce(done, F.lit(False)))
+            .select("run_id", "page_id", page_result(F.col("outcome"), F.col("readable")).alias("reason")))
+
+
+def page_result(outcome: Column, readable: Column) -> Column:
+    """The outcome of a planned page: ``missing`` without an answer,
+    ``unreadable`` for an ok answer that is no page, else the answer's own."""
+    return (F.when(outcome.isNull(), F.lit(MISSING))
+            .when((outcome == outcomes.OK) & ~readable, F.lit(UNREADABLE))
+            .otherwise(outcome))
+
+
 def resume_stopped_run(ingest_runs: DataFrame, page_responses: DataFrame, searches: DataFrame,
                        base: str = DEFAULT_SEARCH_BASE) -> DataFrame:
     """Sampled pages of unfinished runs that still need a request, with the
     reason and URL; pages already answered for good never appear."""
     unfinished = ingest_runs.where(F.col("state").isin(*UNFINISHED_STATES))
-    totals = stage(probe_search_totals(unfinished, page_responses))
-    planned = sampled_pages(totals).select("run_id", "page_id")
-    latest = responses.latest_page_answers(responses.answers(
-        page_responses.where(F.col("page_id").isNotNull())))
-    done = (F.col("outcome").isin(outcomes.EXHAUSTED, outcomes.API_ERROR)
-            | ((F.col("outcome") == outcomes.OK) & F.col("readable")))
-    reason = (F.when(F.col("outcome").isNull(), F.lit(MISSING))
-              .when(F.col("outcome") == outcomes.OK, F.lit(UNREADABLE))
-              .otherwise(F.col("outcome")))
-    pending = (planned.join(latest.select("run_id", "page_id", "outcome", "readable"),
-                            ["run_id", "page_id"], "left")
-               .where(~F.coalesce(done, F.lit(False)))
-               .select("run_id", "page_id", reason.alias("reason")))
+    started = page_responses.join(unfinished.select("run_id"), "run_id", "left_semi")
+    totals = stage(probe_search_totals(unfinished, started))
+    pending = pending_pages(sampled_pages(totals), started)
     probes = (totals.where(F.col("probe_outcome") != outcomes.OK)
               .select("run_id", F.lit(None).cast("bigint").alias("page_id"),
                       F.lit(PROBE_PENDING).alias("reason")))

@@ -46,11 +46,6 @@ def search_records(page_responses: DataFrame, ingest_runs: DataFrame) -> DataFra
     return records_from_hits(page_hits(page_responses), ingest_runs)
 
 
-def project_records(records: DataFrame) -> DataFrame:
-    """The seven record columns in the order the records table stores them."""
-    return records.select(*schemas.RECORD_COLUMNS)
-
-
 def write_search_records(page_responses: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     """Records keyed by (run_id, page_id, hit_index), without downloading anything."""
     return search_records(page_responses, ingest_runs).select(

@@ -54,12 +54,17 @@ def latest_run(runs: DataFrame, key: str) -> DataFrame:
     return runs.groupBy(key).agg(F.max_by("run_id", order).alias("run_id"))
 
 
-def latest_search_snapshot(records: DataFrame, ingest_runs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Records of each search's latest succeeded run."""
+def snapshot_runs(ingest_runs: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each search's latest succeeded run, with its start."""
     succeeded = ingest_runs.where(F.col("state") == SUCCEEDED).join(
         searches.select("search_id").distinct(), "search_id")
-    latest = latest_run(succeeded, "search_id")
-    return (records.join(latest, "run_id")
+    return (succeeded.groupBy("search_id").agg(F.max(F.struct("started_at", "run_id")).alias("_r"))
+            .select("search_id", "_r.*"))
+
+
+def latest_search_snapshot(records: DataFrame, ingest_runs: DataFrame, searches: DataFrame) -> DataFrame:
+    """Records of each search's latest succeeded run."""
+    return (records.join(snapshot_runs(ingest_runs, searches), "run_id")
             .select("search_id", "run_id", "page_id", "hit_index", "item_id", "title",
                     "image_href", "image_s3_url"))
 

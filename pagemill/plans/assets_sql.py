@@ -93,3 +93,12 @@ p AS (SELECT image_s3_url, image_href, bucket, key, min(item_id) AS item_id FROM
 SELECT p.image_s3_url, p.image_href, p.item_id, CASE WHEN o.size IS NULL THEN 'absent' ELSE 'empty' END AS reason
 FROM p LEFT JOIN stored_objects o ON o.bucket = p.bucket AND o.key = p.key
 WHERE o.size IS NULL OR o.size = 0"""
+
+INGEST_QUARANTINED_DOWNLOADS = f"""
+WITH {_OBJECTS},
+urls AS (SELECT *, {split_columns('image_s3_url')} FROM records)
+SELECT r.run_id, r.page_id, CAST(r.hit_index AS INT) AS hit_index, r.item_id, r.image_href, r.image_s3_url,
+       CASE WHEN r.image_s3_url IS NULL THEN 'no_url' WHEN NOT r.valid THEN 'invalid_url'
+            ELSE c.asset_outcome END AS reason
+FROM urls r LEFT JOIN chosen c ON c.run_id = r.run_id AND c.image_s3_url = r.image_s3_url
+WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.valid AND o.run_id = r.run_id AND o.s3_url = r.image_s3_url)"""

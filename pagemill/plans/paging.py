@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemill.operators import paging, responses, runs, searches
+from pagemill.operators import graph, paging, responses, runs, searches
+from pagemill.session import stage_table
 from pagemill.sources import captured
 
 
@@ -32,6 +33,17 @@ def request_budget_per_run(spark: SparkSession, root: str) -> DataFrame:
     return paging.request_budget_per_run(probe_search_totals(spark, root))
 
 
+def schedule_requests_by_hour(spark: SparkSession, root: str,
+                              limit: int = paging.REQUESTS_PER_HOUR_LIMIT) -> DataFrame:
+    return paging.schedule_requests_by_hour(probe_search_totals(spark, root), captured.ingest_runs(spark, root), limit)
+
+
+def walk_next_links_vs_plan(spark: SparkSession, root: str) -> DataFrame:
+    answers = stage_table(responses.answers(captured.page_responses(spark, root)))
+    totals = probe_search_totals(spark, root)
+    return graph.compare_walk_with_plan(answers, stage_table(paging.sampled_pages(totals)))
+
+
 def choose_sampling_factor(spark: SparkSession, root: str,
                            budget: int = paging.REQUESTS_PER_HOUR_LIMIT) -> DataFrame:
     return paging.choose_sampling_factor(probe_search_totals(spark, root), budget)

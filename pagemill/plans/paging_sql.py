@@ -109,3 +109,40 @@ WITH n AS (SELECT search_id, created_at,
 SELECT q_norm, media_type_norm, list_sort(list(search_id)) AS search_ids,
        arg_min(search_id, (created_at, search_id)) AS first_search_id
 FROM n GROUP BY q_norm, media_type_norm HAVING count(*) >= 2"""
+
+SCHEDULE_REQUESTS_BY_HOUR = f"""
+WITH {SAMPLED},
+queue AS (
+  SELECT s.run_id, s.page_id, r.started_at,
+         1 + least(s.page_size, greatest(0, t.total_hits - (s.page_id - 1) * s.page_size)) AS requests
+  FROM sampled s JOIN probe_totals t USING (run_id) JOIN ingest_runs r USING (run_id)),
+placed AS (SELECT *, CAST(sum(requests) OVER (ORDER BY started_at, run_id, page_id
+                                             ROWS UNBOUNDED PRECEDING) AS BIGINT) AS upto FROM queue)
+SELECT run_id, page_id, requests, (upto - requests) // 1000 AS first_hour, (upto - 1) // 1000 AS last_hour
+FROM placed"""
+
+WALK_NEXT_LINKS_VS_PLAN = f"""
+WITH RECURSIVE {SAMPLED},
+linked AS (
+  SELECT run_id, response_id, page_id, request_url, fetched_at,
+         CASE WHEN outcome = 'ok' AND readable THEN json_extract_string(
+           list_filter(json_extract(txt, '$.collection.links[*]'),
+                       lambda l: json_extract_string(l, '$.rel') = 'next')[1], '$.href') END AS href
+  FROM answers),
+by_url AS (SELECT run_id, request_url, arg_max(response_id, (fetched_at, response_id)) AS response_id
+           FROM linked GROUP BY run_id, request_url),
+walk AS (
+  SELECT l.run_id, l.response_id, l.page_id, l.href FROM linked l JOIN probe p USING (response_id)
+  UNION
+  SELECT l.run_id, l.response_id, l.page_id, l.href
+  FROM walk w JOIN by_url u ON u.run_id = w.run_id AND u.request_url = w.href
+  JOIN linked l ON l.response_id = u.response_id),
+chain AS (
+  SELECT run_id, coalesce(page_id, 1) AS page_id FROM walk
+  UNION
+  SELECT run_id, CAST(regexp_extract(href, '[?&]page=([0-9]+)(&|#|$)', 1) AS BIGINT) FROM walk
+  WHERE regexp_matches(href, '[?&]page=([0-9]+)(&|#|$)')
+    AND NOT EXISTS (SELECT 1 FROM by_url u WHERE u.run_id = walk.run_id AND u.request_url = walk.href))
+SELECT run_id, page_id, CASE WHEN s.run_id IS NULL THEN 'chain_only' ELSE 'plan_only' END AS side
+FROM chain c FULL JOIN (SELECT run_id, page_id FROM sampled) s USING (run_id, page_id)
+WHERE (s.run_id IS NULL OR c.run_id IS NULL) AND run_id IN (SELECT run_id FROM sampled)"""

@@ -80,6 +80,14 @@ def stage(df):
     return df.checkpoint(eager=True)
 
 
+def stage_table(df):
+    """Like :func:`stage`, but as a Parquet table, whose measured size lets
+    Spark choose how to join it and which columns to read again."""
+    path = scratch_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
