@@ -34,11 +34,25 @@ class Rule(NamedTuple):
 
 ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\x22']?\x20*[:=]\x20*[\x22']?([A-Za-z0-9+/_.=-]+)")
 
+KEY_EDGE = r"-----{} [A-Z0-9 ]{{0,40}}PRIVATE KEY(?: BLOCK)?-----"
+#: What may stand between the lines of a key that is quoted, indented or part of a program's string.
+_GAP = r"(?:[\s>|#*\x22\x27+,]|\\[nr])*+"
+_LINE_END = r"(?:[\x20\t\r\x22\x27+,]|\\r)*+(?:\n|\\n{})"
+#: Headers and base64 text after the first line of a key whose last line is missing.  Short pieces belong to it if they
+#: fill a line, or if they follow a long one and are no plain word.
+_CUT_KEY = (
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n\\]*+)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:\x20++[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+)?+"
+    rf"|{_LINE_END.format('')}[\x20\t>|#*\x22\x27]*+[A-Za-z0-9+/=]++(?={_LINE_END.format('|$')}))*+")
+#: A private key from its first line through its last.
+PRIVATE_KEY = (KEY_EDGE.format("BEGIN") + r"(?:[^-]*+(?:-(?!----(?:BEGIN|END))[^-]*+)*+" + KEY_EDGE.format("END")
+               + f"|{_CUT_KEY})")
+
 RULES = [
     Rule("assign", 1, ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}", lambda m: F.lit(True)),
     Rule("hex", 1, r"[0-9a-f]{32,}", lambda m: F.lit(True)),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", lambda m: F.lit(True)),
+    Rule("private_key", 2, PRIVATE_KEY, lambda m: F.lit(True)),
     Rule("host_token", 1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|glpat-[A-Za-z0-9_-]{20,})",
          lambda m: F.lit(True)),
     Rule("signed_token", 1, r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}",

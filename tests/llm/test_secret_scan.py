@@ -54,6 +54,32 @@ def test_redacted_text_keeps_the_rest(spark):
     assert [r["text"] for r in out.orderBy("doc_id").collect()] == ["é [assign] end", "clean", None]
 
 
+def test_no_key_material_is_left(spark):
+    # Made-up keys: the letters spell no real one.
+    lines = ["MIIEfake" + "Ab3/" * 14, "Zz9+" * 16, "Qq7w=="]
+    body = "\n".join(lines)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    pgp = "-----{} PGP PRIVATE KEY BLOCK-----"
+    locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    cases = [
+        (f"a\n{begin}\n{body}\n{end}\nb c", "a\n[private_key]\nb c"),
+        (f"a\n{begin}\n{locked}{body}\n{end}\nb c", "a\n[private_key]\nb c"),
+        (f"a {pgp.format('BEGIN')}\nVersion: 1\n\n{body}\n=x1Yz\n{pgp.format('END')} b", "a [private_key] b"),
+        (f"a\n{begin}\n{body}\nb c", "a\n[private_key]\nb c"),
+        (f"a\n{begin}\n{locked}{body}", "a\n[private_key]"),
+        (f"a {begin} {' '.join(lines)} b c", "a [private_key] b c"),
+        (f'k = "{begin}\\n' + "\\n".join(lines) + '\\n"; b', 'k = "[private_key]\\n"; b'),
+        (f"{begin}\n{body}\nb c\n{begin}\n{body}\n{end}\nd", "[private_key]\nb c\n[private_key]\nd"),
+        (f"secret = {begin}\n{body}\n{end}\nd", "[assign]\nd"),
+        (f"the line {begin} starts a key", "the line [private_key] starts a key"),
+        (f"{begin}\n" + "\n".join(lines[:1] * 20_000) + f"\n{end}.", "[private_key]."),
+    ]
+    docs = frame(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    found = secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs))
+    out = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans")))
+    assert [r["text"] for r in out.orderBy("doc_id").collect()] == [clean for _, clean in cases]
+
+
 def test_no_rows(spark):
     docs = frame(spark, [])
     assert secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs)).count() == 0
