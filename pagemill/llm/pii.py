@@ -5,13 +5,15 @@ them can reveal it too, if the corpus hardly uses that word elsewhere.  For a
 word t and a protected entity e that occur together, the bits of uncertainty
 about e that remain once t is known are log2(documents with t / documents with
 t near e).  Words that leave less than a threshold are generalised, and those
-that leave almost none are removed.
+that leave almost none are removed, wherever they occur.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -21,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.llm.bitmap import BITS, build_bitmap
+from pagemill.llm.secret_scan import blob_id
 from pagemill.session import ship_package, stage
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
-NEAR = "struct<entity:bigint,term:string,start:int,end:int,first:boolean>"
-#: Words on either side of an entity that are weighed.
-WINDOW = 5
+NEAR = "struct<entity:bigint,term:string>"
+PLACE = "struct<term:string,start:int,end:int>"
+#: Words of at least ``LONG`` letters on either side of an entity that are weighed, with all shorter ones among them.
+WINDOW, LONG = 5, 4
 #: Documents a word must share with an entity before its disclosure is judged.
 LEAST_SUPPORT = 3
 #: Remaining bits up to which a word is generalised, and up to which it is removed.
@@ -39,7 +43,7 @@ _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++){3,}+")
 _NUMBER = re.compile(r"[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W_]{4,}")
+_WORD = re.compile(r"[^\W_]{2,}")
 
 
 def luhn(digits: str) -> bool:
@@ -82,31 +86,42 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def outside(entities: list[tuple[int, int, int]]) -> Callable[[re.Match], bool]:
+    """Tells whether a match overlaps none of the sorted ``entities``."""
+    starts, ends = [e[0] for e in entities], list(accumulate((e[2] for e in entities), max))
+
+    def free(word: re.Match) -> bool:
+        before = bisect_left(starts, word.end())
+        return not before or ends[before - 1] <= word.start()
+    return free
+
+
 def words_near(text: str, entities: list[tuple[int, int, int]]) -> list[dict]:
-    """The words within ``WINDOW`` words of an entity, with the entity's id;
-    ``first`` marks the first place of a word by that entity."""
-    out, seen = [], set()
+    """Each (entity, word) pair of the words within ``WINDOW`` long words of
+    an entity, once."""
+    pairs, free = set(), outside(entities)
     for start, _, end in entities:
         entity = crc32(text[start:end].lower().encode("utf-8", "replace"))
-        left = [m for m in _WORD.finditer(text, max(0, start - 40 * WINDOW), start)][-WINDOW:]
-        right = [m for m in _WORD.finditer(text, end, end + 40 * WINDOW)][:WINDOW]
-        for word in left + right:
-            if not any(s < word.end() and word.start() < e for s, _, e in entities):
-                pair = (entity, word[0].lower())
-                out.append({"entity": entity, "term": pair[1], "start": word.start(), "end": word.end(),
-                            "first": pair not in seen})
-                seen.add(pair)
-    return out
+        left = reversed(list(_WORD.finditer(text, max(0, start - 40 * WINDOW), start)))
+        for words in (left, _WORD.finditer(text, end, end + 40 * WINDOW)):
+            long = 0
+            for word in words:
+                if free(word):
+                    pairs.add((entity, word[0].lower()))
+                long += len(word[0]) >= LONG
+                if long == WINDOW:
+                    break
+    return [{"entity": entity, "term": term} for entity, term in sorted(pairs)]
 
 
 def find_personal(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``entities`` (spans in code points, end exclusive) and
-    ``near`` (words by them); columns of these names are replaced.  A null or
-    empty text has neither."""
+    """``docs`` with ``entities`` (spans in code points, end exclusive),
+    ``near`` (words by them) and ``blob`` (the same for equal texts); columns
+    of these names are replaced.  A null or empty text has neither entities
+    nor words."""
     ship_package(docs.sparkSession)
     span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
-    near = pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                      ("first", pa.bool_())])
+    near = pa.struct([("entity", pa.int64()), ("term", pa.string())])
 
     @F.arrow_udf(f"struct<entities:array<{SPAN}>,near:array<{NEAR}>>")
     def find(text: pa.Array) -> pa.Array:
@@ -119,51 +134,78 @@ def find_personal(docs: DataFrame, text: str = "text") -> DataFrame:
         return pa.array(rows, pa.struct([("entities", pa.list_(span)), ("near", pa.list_(near))]))
 
     return (docs.withColumn("_found", find(F.col(text)))
-            .withColumns({"entities": F.col("_found.entities"), "near": F.col("_found.near")}).drop("_found"))
+            .withColumns({"entities": F.col("_found.entities"), "near": F.col("_found.near"),
+                          "blob": blob_id(F.col(text))}).drop("_found"))
+
+
+def _chooser(terms: DataFrame) -> Callable[[str], set[str]]:
+    """A function for tasks that gives the words of a text that may be among
+    ``terms``, as they are written there."""
+    bits = terms.sparkSession.sparkContext.broadcast(
+        build_bitmap(terms.select("term"), F.crc32(F.encode("term", "UTF-8"))).tobytes())
+
+    def choose(text: str) -> set[str]:
+        held = bits.value
+        places = ((w, crc32(w.lower().encode("utf-8", "replace")) % BITS) for w in set(_WORD.findall(text)))
+        return {w for w, place in places if held[place >> 3] >> (place & 7) & 1}
+    return choose
 
 
 def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text", least_support: int = LEAST_SUPPORT,
                      most_bits: float = GENERALISE_BITS) -> DataFrame:
-    """``entity``, ``term`` and the ``bits`` of uncertainty the term leaves,
-    for pairs that leave at most ``most_bits``.
+    """``term`` and the ``bits`` of uncertainty it leaves about the entity it
+    discloses most, for terms that leave at most ``most_bits``.
 
-    Pairs are counted over all of ``found``, terms over all of ``corpus``."""
-    pairs = stage(found.select(F.explode("near").alias("n")).where("n.first").groupBy("n.entity", "n.term")
-                  .agg(F.count("*").alias("together")).where(F.col("together") >= least_support))
-    bits = corpus.sparkSession.sparkContext.broadcast(
-        build_bitmap(pairs.select("term").distinct(), F.crc32(F.encode("term", "UTF-8"))).tobytes())
+    Terms near entities are counted over all of ``found``, their uses over all
+    of ``corpus``."""
+    together = stage(found.select(F.explode("near").alias("n")).groupBy("n.entity", "n.term")
+                     .agg(F.count("*").alias("together")).groupBy("term").agg(F.max("together").alias("together"))
+                     .where(F.col("together") >= least_support))
+    choose = _chooser(together)
 
     @F.arrow_udf("array<string>")
     def sought(text: pa.Array) -> pa.Array:
-        held, rows = bits.value, []
-        for t in text:
-            words = set(_WORD.findall((t.as_py() or "").lower()))
-            places = ((w, crc32(w.encode("utf-8", "replace")) % BITS) for w in words)
-            rows.append([w for w, place in places if held[place >> 3] >> (place & 7) & 1])
-        return pa.array(rows, pa.list_(pa.string()))
+        return pa.array([list({w.lower() for w in choose(t.as_py() or "")}) for t in text], pa.list_(pa.string()))
 
     uses = corpus.select(F.explode(sought(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
     left = F.greatest(F.lit(0.0), F.log2(F.col("uses") / F.col("together")))
-    return pairs.join(uses, "term").select("entity", "term", left.alias("bits")).where(F.col("bits") <= most_bits)
-
-
-def add_disclosing_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
-    """``found`` with ``spans``: its entities and the disclosing words near
-    them, sorted by start, and ``removed``, the starts of those words that are
-    to be removed rather than generalised.  ``near`` is dropped."""
-    rows = stage(found.withColumn("_row", F.monotonically_increasing_id()))
-    word = F.struct(F.col("n.start").alias("start"), F.lit(len(KINDS) - 1).alias("rank"),
-                    F.lit(KINDS[-1]).alias("kind"), F.col("n.end").alias("end"))
-    told = (rows.select("_row", F.explode("near").alias("n"))
-            .join(terms.select(F.col("entity").alias("_e"), F.col("term").alias("_t"), F.col("bits").alias("_bits")),
-                  (F.col("n.entity") == F.col("_e")) & (F.col("n.term") == F.col("_t")))
-            .groupBy("_row").agg(F.collect_set(word).alias("_words"),
-                                 F.collect_set(F.when(F.col("_bits") <= REMOVE_BITS, F.col("n.start"))).alias("_gone")))
-    return (rows.join(told, "_row", "left")
+    return together.join(uses, "term").select("term", left.alias("bits")).where(F.col("bits") <= most_bits)
+
+
+def add_disclosing_spans(found: DataFrame, terms: DataFrame, corpus: DataFrame, text: str = "text") -> DataFrame:
+    """``found`` with ``spans``: its entities and every place of a disclosing
+    word outside them, sorted by start, and ``removed``, the starts of those
+    words that are to be removed rather than generalised.
+
+    The places are sought in ``corpus``, which holds the texts of ``found``.
+    ``near`` and ``blob`` are dropped."""
+    terms = stage(terms)
+    choose = _chooser(terms)
+    place = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+    @F.arrow_udf(f"array<{PLACE}>")
+    def places(text: pa.Array) -> pa.Array:
+        rows = []
+        for t in text:
+            t = t.as_py() or ""
+            words = choose(t)
+            free = outside(find_entities(t)) if words else None
+            rows.append([{"term": m[0].lower(), "start": m.start(), "end": m.end()}
+                         for m in _WORD.finditer(t) if m[0] in words and free(m)] if words else [])
+        return pa.array(rows, pa.list_(place))
+
+    word = F.struct(F.col("p.start").alias("start"), F.lit(len(KINDS) - 1).alias("rank"),
+                    F.lit(KINDS[-1]).alias("kind"), F.col("p.end").alias("end"))
+    told = (corpus.select(blob_id(F.col(text)).alias("_blob"), F.explode(places(F.col(text))).alias("p"))
+            .join(terms.select(F.col("term").alias("_term"), F.col("bits").alias("_bits")),
+                  F.col("p.term") == F.col("_term"))
+            .groupBy("_blob").agg(F.collect_set(word).alias("_words"),
+                                  F.collect_set(F.when(F.col("_bits") <= REMOVE_BITS, F.col("p.start"))).alias("_gone")))
+    return (found.join(told, F.col("blob") == F.col("_blob"), "left")
             .withColumns({"spans": F.sort_array(F.concat("entities", F.coalesce(
                               "_words", F.array().cast(f"array<{SPAN}>")))),
                           "removed": F.coalesce("_gone", F.array().cast("array<int>"))})
-            .drop("_row", "_words", "_gone", "near"))
+            .drop("_blob", "_words", "_gone", "near", "blob"))
 
 
 def redact(text: Column, spans: Column, removed: Column) -> Column:
@@ -193,5 +235,5 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns of these names are replaced.  A null text stays null and an empty
     one empty.  Repeated rows are cleaned alike."""
     found = find_personal(docs, text)
-    spans = add_disclosing_spans(found, disclosing_terms(found, docs, text)).drop("entities")
+    spans = add_disclosing_spans(found, disclosing_terms(found, docs, text), docs, text).drop("entities")
     return spans.withColumn("sanitised", redact(F.col(text), F.col("spans"), F.col("removed")))

@@ -34,7 +34,7 @@ def spans_text(spans: Column) -> Column:
 def _span_columns(spans: Column, kinds: list[str]) -> list[Column]:
     """Counts of the base ``kinds``, the digest of their spans, and all spans."""
     base = F.filter(spans, lambda s: s["rank"] < len(kinds))
-    counts = [F.size(F.filter(spans, lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter(spans, lambda s: s["rank"] == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(kinds)]
     return [*counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(spans).alias("spans")]
 
@@ -80,7 +80,7 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document, and the words that disclose it."""
     docs = documents(spark, root).select("doc_id", "text")
     found = stage(pii.find_personal(docs).drop("text"))
-    spans = pii.add_disclosing_spans(found, pii.disclosing_terms(found, docs))
+    spans = pii.add_disclosing_spans(found, pii.disclosing_terms(found, docs), docs)
     return spans.select("doc_id", *_span_columns(F.col("spans"), pii.KINDS[:4]))
 
 

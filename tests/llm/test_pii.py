@@ -1,6 +1,8 @@
 import re
 
-from pagemill.llm import pii
+from pyspark.sql import functions as F
+
+from pagemill.llm import pii, queries
 from tests.llm.rows import documents, frame
 
 
@@ -45,5 +47,20 @@ def test_words_that_disclose_are_covered(spark):
     assert (got[30]["sanitised"], got[31]["sanitised"]) == (None, "")
 
 
+def test_disclosing_words_are_covered_everywhere(spark):
+    # Invented: the short name "Wu" stands by one address in four texts, and alone in the last.
+    rows = [(i, f"the river Wu ann1@mail.example.org {'the river ' * 40}then WU {i}") for i in range(4)]
+    rows += [(i, f"the river then {i}") for i in range(4, 20)] + [(20, "then the river wu")]
+    got = {r["doc_id"]: r["sanitised"] for r in pii.sanitise(frame(spark, rows)).collect()}
+    assert got[0] == f"the river [term] [email] {'the river ' * 40}then [term] 0"
+    assert got[20] == "then the river [term]" and got[5] == rows[5][1]
+
+
+def test_spans_are_counted_by_kind(spark):
+    spans = F.from_json(F.lit('[{"rank":0},{"rank":2},{"rank":4},{"rank":2}]'), f"array<{pii.SPAN}>")
+    got = spark.range(1).select(queries._span_columns(spans, pii.KINDS[:4])).first()
+    assert (got["n_email"], got["n_ip"], got["n_card"], got["n_phone"]) == (1, 0, 2, 0)
+
+
 def test_no_rows(spark):
     assert pii.sanitise(frame(spark, [])).count() == 0
