@@ -3,9 +3,11 @@
 Addresses, numbers and cards are found by their form.  A word near one of
 them can reveal it too, if the corpus hardly uses that word elsewhere.  For a
 word t and a protected entity e that occur together, the bits of uncertainty
-about e that remain once t is known are log2(documents with t / documents with
-t near e).  Words that leave less than a threshold are generalised, and those
-that leave almost none are removed, wherever they occur.
+about e that remain once t is known are -log2 of the share of the texts with t
+that have it near e.  The share is smoothed, so a word seen once is judged too,
+but more mildly than one seen often.  Words that leave less than a threshold
+are generalised, and those that leave almost none are removed, wherever they
+occur.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ NEAR = "struct<entity:bigint,term:string>"
 PLACE = "struct<term:string,start:int,end:int>"
 #: Words of at least ``LONG`` letters on either side of an entity that are weighed, with all shorter ones among them.
 WINDOW, LONG = 5, 4
-#: Documents a word must share with an entity before its disclosure is judged.
-LEAST_SUPPORT = 3
+#: Texts added to those that have a word near an entity, and to those that have it elsewhere.
+PRIOR = 0.25
 #: Remaining bits up to which a word is generalised, and up to which it is removed.
 GENERALISE_BITS, REMOVE_BITS = 0.5, 0.1
 
@@ -151,24 +153,26 @@ def _chooser(terms: DataFrame) -> Callable[[str], set[str]]:
     return choose
 
 
-def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text", least_support: int = LEAST_SUPPORT,
+def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text",
                      most_bits: float = GENERALISE_BITS) -> DataFrame:
     """``term`` and the ``bits`` of uncertainty it leaves about the entity it
     discloses most, for terms that leave at most ``most_bits``.
 
     Terms near entities are counted over all of ``found``, their uses over all
-    of ``corpus``."""
-    together = stage(found.select(F.explode("near").alias("n")).groupBy("n.entity", "n.term")
-                     .agg(F.count("*").alias("together")).groupBy("term").agg(F.max("together").alias("together"))
-                     .where(F.col("together") >= least_support))
+    of ``corpus``; equal texts count once."""
+    near = found.where(F.size("near") > 0).select("blob", "near").dropDuplicates(["blob"])
+    together = stage(near.select(F.explode("near").alias("n")).groupBy("n.entity", "n.term")
+                     .agg(F.count("*").alias("together")).groupBy("term").agg(F.max("together").alias("together")))
     choose = _chooser(together)
 
     @F.arrow_udf("array<string>")
     def sought(text: pa.Array) -> pa.Array:
         return pa.array([list({w.lower() for w in choose(t.as_py() or "")}) for t in text], pa.list_(pa.string()))
 
-    uses = corpus.select(F.explode(sought(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    left = F.greatest(F.lit(0.0), F.log2(F.col("uses") / F.col("together")))
+    uses = (corpus.select(blob_id(F.col(text)).alias("blob"), sought(F.col(text)).alias("terms"))
+            .dropDuplicates(["blob"]).select(F.explode("terms").alias("term"))
+            .groupBy("term").agg(F.count("*").alias("uses")))
+    left = F.greatest(F.lit(0.0), F.log2((F.col("uses") + 2 * PRIOR) / (F.col("together") + PRIOR)))
     return together.join(uses, "term").select("term", left.alias("bits")).where(F.col("bits") <= most_bits)
 
 

@@ -47,6 +47,17 @@ def test_words_that_disclose_are_covered(spark):
     assert (got[30]["sanitised"], got[31]["sanitised"]) == (None, "")
 
 
+def test_words_by_rare_entities_are_judged(spark):
+    # Invented people and addresses, each in one text; the second text is there three times.
+    rows = [(0, "the river and quill ann1@mail.example.org the river"),
+            *[(i, "the river and otter ann2@mail.example.org the river") for i in (1, 2, 3)],
+            *[(i, f"the river and stone {i}") for i in range(4, 9)]]
+    got = {r["doc_id"]: r["sanitised"] for r in pii.sanitise(frame(spark, rows)).collect()}
+    assert got[0] == "the river and [term] [email] the river"
+    assert got[1] == got[2] == got[3] == "the river and [term] [email] the river"
+    assert [got[i] for i in range(4, 9)] == [text for i, text in rows if i > 3]
+
+
 def test_disclosing_words_are_covered_everywhere(spark):
     # Invented: the short name "Wu" stands by one address in four texts, and alone in the last.
     rows = [(i, f"the river Wu ann1@mail.example.org {'the river ' * 40}then WU {i}") for i in range(4)]
