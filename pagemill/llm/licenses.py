@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.license_texts import LICENSES
+from pagemill.llm.license_texts import known_texts
 
 #: Spellings that mean the same in a license, once punctuation is gone.
 SPELLINGS = [
@@ -21,7 +21,18 @@ SPELLINGS = [
     ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"), ("per cent", "percent"),
     ("fulfilment", "fulfillment"), ("https", "http"),
 ]
-COPYRIGHT_LINE = (r"(?i)^[^\p{L}\p{N}(]*(?:copyright[ \t]*(?:\(c\)|\x{A9}|[0-9]{4}|by\b)|\(c\)[ \t]|\x{A9}"
+#: Names of holders within a license, and what stands for them.
+HOLDERS = [
+    (r"\bneither the name of .{1,200}? nor the names of (?:its|any|the) contributors\b",
+     "neither the name of the copyright holder nor the names of its contributors"),
+    (r"\bthis software is provided by .{1,200}? as is and any express\b",
+     "this software is provided by the copyright holder as is and any express"),
+    (r"\bin no event shall .{1,200}? be liable for any direct\b",
+     "in no event shall the copyright holder be liable for any direct"),
+]
+#: Items (c) of the lists in known licenses are no copyright lines.
+COPYRIGHT_LINE = (r"(?i)^[^\p{L}\p{N}(]*(?:copyright[ \t]*(?:\(c\)|\x{A9}|[0-9]{4}|by\b)|\(c\)[ \t](?![ \t]*"
+                  r"(?:you must|under patent|the licenses granted)\b)|\x{A9}"
                   r"|all rights reserved\W*$)")
 
 
@@ -39,14 +50,23 @@ def same_spelling(text: Column) -> Column:
     return text
 
 
+def same_holder(text: Column) -> Column:
+    out = text
+    for named, general in HOLDERS:
+        out = F.regexp_replace(out, named, general)
+    return F.when(text.contains("redistribution and use in source and binary forms"), out).otherwise(text)
+
+
 def canonical(lines: Column) -> Column:
-    """The form in which equal licenses are equal strings, however wrapped."""
-    return same_spelling(F.array_join(lines, " "))
+    """The form in which equal licenses are equal strings, however wrapped and
+    whoever holds the rights."""
+    return F.transform(F.array(same_spelling(F.array_join(lines, " "))), same_holder)[0]
 
 
-def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = LICENSES) -> DataFrame:
-    """``digest`` and ``license`` of each known text (a small fixed table)."""
-    table = spark.createDataFrame(licenses, "license string, text string")
+def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``digest`` and ``license`` of each known text (a small fixed table), by
+    default of the common licenses and notices."""
+    table = spark.createDataFrame(known_texts() if licenses is None else licenses, "license string, text string")
     return (table.select(F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("digest"), "license")
             .groupBy("digest").agg(F.min("license").alias("license")))
 
