@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+SPAN = "struct<start:int,rank:int,kind:string,end:int,version:int>"
 LEDGER_SCHEMA = f"blob string, rules array<string>, spans array<{SPAN}>"
 MARK, OTHER = "\x01", "\x02"
 
@@ -77,7 +78,7 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
     def step(seen: Column, piece: Column) -> Column:
         end = seen["at"] + F.length(piece)
         span = F.struct(seen["at"].alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
+                        end.alias("end"), F.lit(rule.version).alias("version"))
         return F.struct(
             end.alias("at"), (~seen["match"]).alias("match"),
             F.when(seen["match"] & rule.keep(piece), F.concat(seen["spans"], F.array(span)))
@@ -111,6 +112,20 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, text: s
     return blobs.select("blob", "rules", F.sort_array(F.concat(*found)).alias("spans"))
 
 
+def extend_ledger(versions: DataFrame, path: str, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
+    """The ledger stored at ``path``, after the pairs it lacked were scanned
+    and added to it.  A ledger that does not exist yet is begun."""
+    read = versions.sparkSession.read.schema(LEDGER_SCHEMA)
+    try:
+        ledger = read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_new_blobs(versions, ledger, text, rules).write.mode("append").parquet(path)
+    return read.parquet(path)
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
                      rules: list[Rule] = RULES) -> DataFrame:
     """``versions`` with ``secret_spans``, what the ledger holds on its text
@@ -118,11 +133,12 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
 
     A column of that name is replaced.  Texts without findings, null and
     empty texts get an empty array, and so do texts the ledger lacks."""
-    kinds = [r.kind for r in rules]
+    current = [r.id for r in rules]
     hits = (ledger.where(F.size("spans") > 0).groupBy("blob")
             .agg(F.flatten(F.collect_list("spans")).alias("_spans"))
             .select(F.col("blob").alias("_blob"),
-                    F.sort_array(F.filter("_spans", lambda s: s["kind"].isin(*kinds))).alias("_spans")))
+                    F.sort_array(F.array_distinct(F.filter(
+                        "_spans", lambda s: F.concat_ws("@", s["kind"], s["version"]).isin(*current)))).alias("_spans")))
     return (versions.withColumn("_blob", blob_id(F.col(text))).join(hits, "_blob", "left")
             .withColumn("secret_spans", F.coalesce("_spans", F.array().cast(f"array<{SPAN}>")))
             .drop("_blob", "_spans"))

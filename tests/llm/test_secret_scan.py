@@ -47,6 +47,24 @@ def test_only_unseen_pairs_are_scanned(spark):
         ("a", 1), ("a", 1), ("b", 1), ("c", 0)]
 
 
+def test_a_stored_ledger_keeps_rule_versions_apart(spark, tmp_path):
+    # Made-up credentials.
+    docs = frame(spark, [(1, "password = abcdefghij"), (2, "deadbeef" * 4 + " token: 1234567890"), (3, None)])
+    path = str(tmp_path / "ledger")
+    assert secret_scan.extend_ledger(docs, path).count() == 3
+    assert secret_scan.extend_ledger(docs, path).count() == 3
+    narrower = [r._replace(version=2, pattern="[0-9a-f]{64,}") if r.kind == "hex"
+                else r._replace(version=2) if r.kind == "assign" else r for r in secret_scan.RULES]
+    ledger = secret_scan.extend_ledger(docs, path, rules=narrower)
+    assert ledger.count() == 6
+
+    def kinds(rules):
+        found = secret_scan.findings_by_path(docs, ledger, rules=rules).orderBy("doc_id").collect()
+        return [[s["kind"] for s in r["secret_spans"]] for r in found]
+    assert kinds(narrower) == [["assign"], ["assign"], []]
+    assert kinds(secret_scan.RULES) == [["assign"], ["hex", "assign"], []]
+
+
 def test_redacted_text_keeps_the_rest(spark):
     docs = frame(spark, [(1, "é password = abcdefghij end"), (2, "clean"), (3, None)])
     found = secret_scan.findings_by_path(docs, secret_scan.scan_new_blobs(docs))
