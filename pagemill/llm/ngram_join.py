@@ -2,10 +2,10 @@
 
 With all sets in one order, rare n-grams first, two that are similar enough
 share an n-gram among their first few, and only those are matched across
-documents.  Candidates are then stored as paths of a prefix tree and compared
-with a set in one walk: sets with a common beginning share the overlap counted
-so far, and a branch is left as soon as too few n-grams remain for the
-similarity.
+documents.  Candidates are then stored by hash, as paths of a prefix tree, and
+compared with a set in one walk: sets with a common beginning share the overlap
+counted so far.  Where the overlap itself is not needed, a branch is left as
+soon as too few n-grams remain for the similarity.
 """
 
 from __future__ import annotations
