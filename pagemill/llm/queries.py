@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm import (chat, licenses, mixing, ngram_join, packing, pii, quality, secret_scan, topk, toxicity)
+from pagemill.llm import (chat, licenses, mixing, ngram_join, packing, pii, quality, secret_scan, topk, toxicity,
+                          word_runs)
 from pagemill.session import stage
 
 #: Weights given to the sources in the order of their names, over and over.
@@ -128,3 +129,19 @@ def pack_document_batches(spark: SparkSession, root: str) -> DataFrame:
     """The bucket, batch and place of each document, by its words."""
     docs = documents(spark, root).select("doc_id", count_words(F.col("text")).alias("words"))
     return packing.pack_documents(docs, F.col("words")).drop("words")
+
+
+def digest_word_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text: how many, the longest, and digests of
+    all of them and of the text without their repeats."""
+    found = word_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    top = F.col("_top")
+    return found.withColumn("_top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top["start"].alias("start"),
+        (-top["less"]).alias("length"), top["period"].alias("period"),
+        F.expr("-1000 * _top.less div _top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
