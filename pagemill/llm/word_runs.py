@@ -170,8 +170,9 @@ def find_runs(texts: list[np.ndarray]) -> list[np.ndarray]:
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     lengths = np.array([len(texts[i]) for i in order])
     starts = np.concatenate([[0], np.cumsum(lengths + 1)])
-    # A number of its own between texts keeps runs from crossing them.
-    ids = np.concatenate([part for n, i in enumerate(order) for part in (texts[i], [n])]).astype(np.int64).view(np.uint64)
+    # Words get even numbers, and an odd one between texts keeps runs from crossing them.
+    ids = np.concatenate([part for n, i in enumerate(order) for part in (texts[i] << 1, [2 * n + 1])])
+    ids = ids.astype(np.int64).view(np.uint64)
     runs = _primitive(np.concatenate([np.zeros((0, 3), np.int64), *_scan_lags(ids, range(1, 2 * FIRST_SCALE))]))
     grams, width, size = ids, 1, FIRST_SCALE
     while (long := int((lengths >= 4 * size).sum())):
