@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm import (chat, licenses, mixing, ngram_join, packing, pii, quality, secret_scan, topk, toxicity,
-                          word_runs)
+from pagemill.llm import (chat, lexical_search, licenses, mixing, ngram_join, packing, pii, quality, secret_scan,
+                          topk, toxicity, word_runs)
 from pagemill.session import stage
 
 #: Weights given to the sources in the order of their names, over and over.
@@ -145,3 +145,8 @@ def digest_word_runs(docs: DataFrame) -> DataFrame:
         (-top["less"]).alias("length"), top["period"].alias("period"),
         F.expr("-1000 * _top.less div _top.period").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def rank_benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words."""
+    return lexical_search.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
