@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm import (chat, lexical_search, licenses, mixing, ngram_join, packing, pii, quality, secret_scan,
-                          topk, toxicity, word_runs)
+from pagemill.llm import (chat, lexical_search, licenses, mixing, ngram_join, packing, pii, quality,
+                          repeated_passages, secret_scan, topk, toxicity, word_runs)
 from pagemill.session import stage
 
 #: Weights given to the sources in the order of their names, over and over.
@@ -150,3 +150,13 @@ def digest_word_runs(docs: DataFrame) -> DataFrame:
 def rank_benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents closest to each benchmark item by their words."""
     return lexical_search.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def drop_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document keeps without passages of earlier documents."""
+    docs = documents(spark, root).select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return repeated_passages.drop_repeated_passages(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
