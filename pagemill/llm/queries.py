@@ -154,9 +154,9 @@ def rank_benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document keeps without passages of earlier documents."""
-    docs = documents(spark, root).select("doc_id", "text")
+    docs = documents(spark, root).select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return repeated_passages.drop_repeated_passages(docs).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

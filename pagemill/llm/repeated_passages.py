@@ -39,7 +39,8 @@ PIECE, PACKED = 1 << 21, 1 << 24
 LAST = (1 << 63) - 1
 
 _PACK = "part int, ids binary, starts binary, windows binary, found binary"
-_FOUND = np.dtype([("id", "<i8"), ("start", "<i8"), ("end", "<i8"), ("check", "<i8")])
+_SPAN = np.dtype([("start", "<u4"), ("end", "<u4"), ("check", "<u4")])
+_FOUND = np.dtype([("id", "<i8"), *_SPAN.descr])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -182,13 +183,12 @@ def _packer(parts: int):
     return pack
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    data = values.tobytes()
+def _squeeze(values: np.ndarray | bytes) -> bytes:
+    data = bytes(values)
     return len(data).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(data, asbytes=True)
 
 
-def _unsqueeze(data: pa.Scalar) -> bytes:
-    data = data.as_py()
+def _unsqueeze(data: bytes) -> bytes:
     return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
@@ -230,7 +230,7 @@ def _send_windows(docs: DataFrame, parts: int) -> DataFrame:
 
 def _match_windows(table: pa.Table) -> pa.Table:
     """What the windows of one partition lose."""
-    columns = {name: [_unsqueeze(x) for x in table[name]] for name in ("ids", "starts", "windows", "found")}
+    columns = {name: [_unsqueeze(x.as_py()) for x in table[name]] for name in ("ids", "starts", "windows", "found")}
     ids = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in columns["ids"]])
     starts = np.frombuffer(b"".join(columns["starts"]), np.int64)
     rows = np.frombuffer(b"".join(columns.pop("windows")), np.uint8).reshape(-1, WIDTH)
@@ -238,15 +238,19 @@ def _match_windows(table: pa.Table) -> pa.Table:
     lost = np.flatnonzero(end)
     found = np.concatenate([np.frombuffer(b"".join(columns["found"]), _FOUND),
                             _spans(ids[lost], starts[lost], rows[lost], first[lost], end[lost])])
-    return pa.table({name: pa.array(found[name]) for name in _FOUND.names})
+    packed = np.zeros(len(found), dtype=_SPAN)
+    for name in _SPAN.names:
+        packed[name] = found[name]
+    ends = np.arange(len(found) + 1, dtype=np.int32) * _SPAN.itemsize
+    spans = pa.BinaryArray.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+    return pa.table({"_id": pa.array(found["id"]), "removed": spans})
 
 
-def _without(text: bytes, spans: list[dict]) -> tuple[bytes, list[dict]]:
+def _without(text: bytes, spans: bytes) -> tuple[bytes, list[dict]]:
     """``text`` without the spans whose checksum fits, and what was removed."""
     removed: list[list[int]] = []
-    for span in sorted(spans, key=lambda s: s["start"]):
-        start, end = span["start"], span["end"]
-        if end > len(text) or zlib.crc32(text[start:end]) != span["check"]:
+    for start, end, check in np.sort(np.frombuffer(spans, _SPAN), order="start").tolist():
+        if end > len(text) or zlib.crc32(text[start:end]) != check:
             continue
         if removed and start <= removed[-1][1]:
             removed[-1][1] = max(end, removed[-1][1])
@@ -258,33 +262,42 @@ def _without(text: bytes, spans: list[dict]) -> tuple[bytes, list[dict]]:
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            parts: int | None = None) -> DataFrame:
-    """``docs`` with ``kept``, the text's UTF-8 bytes without those covered by
-    a 50-byte string that also starts in a document with a smaller id, and
-    ``removed``, the longest stretches that went, as byte positions.
+    """``docs`` with two columns in place of the text: ``kept``, its UTF-8
+    bytes without those covered by a 50-byte string that also starts in a
+    document with a smaller id, and ``removed``, the longest stretches that
+    went, as byte positions.
 
     Ids are integers; a missing one counts as larger than all others, and rows
     that share an id are not held against each other.  Null texts are empty.
-    Columns named ``kept`` and ``removed`` are replaced.  ``parts``, by default
-    the session's shuffle partitions, must grow with the data."""
+    Other columns named ``kept`` and ``removed`` are replaced.  ``parts``, by
+    default the session's shuffle partitions, must grow with the data."""
     spark = docs.sparkSession
     ship_package(spark)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(LAST))
-    found = (_send_windows(docs.select(key.alias("id"), F.col(text).cast("binary").alias("text")), parts)
-             .groupBy("part").applyInArrow(_match_windows, "id bigint, start bigint, end bigint, check bigint")
-             .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end", "check")).alias("removed")))
-    rows = (docs.drop("kept", "removed") if text not in ("kept", "removed") else docs.drop("removed"))
-    rows = rows.withColumn("kept", F.coalesce(F.col(text).cast("binary"), F.lit(b""))).withColumn("_key", key)
+    key, data = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(LAST)), F.col(text).cast("binary")
+    found = (_send_windows(docs.select(key.alias("id"), data.alias("text")), parts)
+             .groupBy("part").applyInArrow(_match_windows, "_id bigint, removed binary")
+             .groupBy("_id").agg(F.collect_list("removed").alias("removed")))
+
+    @F.arrow_udf("binary")
+    def squeezed(texts: pa.Array) -> pa.Array:
+        return pa.array([_squeeze(t.as_py() or b"") for t in texts], pa.binary())
+
+    # Texts cross the network once, compressed.
+    rows = docs.withColumns({"_key": key, "_text": squeezed(data)}).drop(text, "kept", "removed")
     joined = rows.join(found, F.col("_key") == F.col("_id"), "left").drop("_key", "_id")
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    schema = T.StructType([*joined.drop("removed").schema, T.StructField("removed", T.ArrayType(span))])
+    schema = T.StructType([*joined.drop("_text", "removed").schema, T.StructField("kept", T.BinaryType()),
+                           T.StructField("removed", T.ArrayType(span))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            left, removed = zip(*[_without(t.as_py(), s.as_py() or []) for t, s in zip(batch["kept"], batch["removed"])])
-            columns = {**dict(zip(batch.schema.names, batch.columns)), "kept": pa.array(left, pa.binary()),
-                       "removed": pa.array(removed, kind)}
-            yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], names=schema.names)
+            rest = [_without(_unsqueeze(t.as_py()), b"".join(s.as_py() or []))
+                    for t, s in zip(batch["_text"], batch["removed"])]
+            columns = [batch[name] for name in schema.names[:-2]]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array([r[0] for r in rest], pa.binary()), pa.array([r[1] for r in rest], kind)],
+                names=schema.names)
 
     return joined.mapInArrow(cut, schema)
