@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.bitmap import BITS, build_bitmap
 from pagemill.llm.secret_scan import blob_id
-from pagemill.session import ship_package, stage
+from pagemill.session import ship_package, stage, stage_table
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
@@ -34,10 +34,14 @@ NEAR = "struct<entity:bigint,term:string>"
 PLACE = "struct<term:string,start:int,end:int>"
 #: Words of at least ``LONG`` letters on either side of an entity that are weighed, with all shorter ones among them.
 WINDOW, LONG = 5, 4
+#: Words on either side that are weighed at most, where nearly all are short.
+MOST = 4 * WINDOW
 #: Texts added to those that have a word near an entity, and to those that have it elsewhere.
 PRIOR = 0.25
 #: Remaining bits up to which a word is generalised, and up to which it is removed.
 GENERALISE_BITS, REMOVE_BITS = 0.5, 0.1
+#: A word that this many texts at most have near one entity is no longer counted once too many texts hold it.
+FEW = 8
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -98,16 +102,30 @@ def outside(entities: list[tuple[int, int, int]]) -> Callable[[re.Match], bool]:
     return free
 
 
+def _words_before(text: str, end: int) -> Iterator[re.Match]:
+    """The words before ``end``, the nearest first, as far as they are asked for."""
+    step, last = 100, end
+    while True:
+        start = max(0, end - step)
+        words = list(_WORD.finditer(text, start, end))
+        if start and words and words[0].start() == start:
+            del words[0]  # it may begin earlier
+        yield from (w for w in reversed(words) if w.start() < last)
+        if not start:
+            return
+        last = words[0].start() if words else last
+        step *= 2
+
+
 def words_near(text: str, entities: list[tuple[int, int, int]]) -> list[dict]:
     """Each (entity, word) pair of the words within ``WINDOW`` long words of
-    an entity, once."""
+    an entity, and ``MOST`` words at all, once."""
     pairs, free = set(), outside(entities)
     for start, _, end in entities:
         entity = crc32(text[start:end].lower().encode("utf-8", "replace"))
-        left = reversed(list(_WORD.finditer(text, max(0, start - 40 * WINDOW), start)))
-        for words in (left, _WORD.finditer(text, end, end + 40 * WINDOW)):
+        for words in (_words_before(text, start), _WORD.finditer(text, end)):
             long = 0
-            for word in words:
+            for word in islice(words, MOST):
                 if free(word):
                     pairs.add((entity, word[0].lower()))
                 long += len(word[0]) >= LONG
@@ -153,6 +171,41 @@ def _chooser(terms: DataFrame) -> Callable[[str], set[str]]:
     return choose
 
 
+def _uses(together: DataFrame, corpus: DataFrame, most_bits: float) -> DataFrame:
+    """How many different texts hold each ``term`` of ``together``, left out
+    where that is too many for it to disclose anything.
+
+    A task stops listing the texts with a word as soon as it alone has seen too
+    many, so common words do not weigh on the network."""
+    choose, often = _chooser(together), _chooser(together.where(F.col("together") > FEW))
+    limit = 2 ** most_bits * (FEW + PRIOR)
+
+    def rows(pairs: list[tuple[str, str | None]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)],
+                                          names=["term", "blob"])
+
+    def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, set[str] | None] = {}
+        for batch in batches:
+            now = []
+            for blob, text in zip(batch["blob"].to_pylist(), batch["text"]):
+                text = text.as_py() or ""
+                listed = {w.lower() for w in often(text)}
+                now += [(term, blob) for term in listed]
+                for term in {w.lower() for w in choose(text)} - listed:
+                    texts = held.setdefault(term, set())
+                    if texts is not None:
+                        texts.add(blob)
+                        if len(texts) > limit:
+                            held[term] = None
+            yield rows(now)
+        yield rows([(term, blob) for term, texts in held.items() for blob in (texts or [None])])
+
+    return (corpus.mapInArrow(list_texts, "term string, blob string").dropDuplicates(["term", "blob"])
+            .groupBy("term").agg(F.count("*").alias("uses"), F.bool_or(F.isnull("blob")).alias("_common"))
+            .where(~F.col("_common")).drop("_common"))
+
+
 def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text",
                      most_bits: float = GENERALISE_BITS) -> DataFrame:
     """``term`` and the ``bits`` of uncertainty it leaves about the entity it
@@ -163,15 +216,7 @@ def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text",
     near = found.where(F.size("near") > 0).select("blob", "near").dropDuplicates(["blob"])
     together = stage(near.select(F.explode("near").alias("n")).groupBy("n.entity", "n.term")
                      .agg(F.count("*").alias("together")).groupBy("term").agg(F.max("together").alias("together")))
-    choose = _chooser(together)
-
-    @F.arrow_udf("array<string>")
-    def sought(text: pa.Array) -> pa.Array:
-        return pa.array([list({w.lower() for w in choose(t.as_py() or "")}) for t in text], pa.list_(pa.string()))
-
-    uses = (corpus.select(blob_id(F.col(text)).alias("blob"), sought(F.col(text)).alias("terms"))
-            .dropDuplicates(["blob"]).select(F.explode("terms").alias("term"))
-            .groupBy("term").agg(F.count("*").alias("uses")))
+    uses = _uses(together, corpus.select(blob_id(F.col(text)).alias("blob"), F.col(text).alias("text")), most_bits)
     left = F.greatest(F.lit(0.0), F.log2((F.col("uses") + 2 * PRIOR) / (F.col("together") + PRIOR)))
     return together.join(uses, "term").select("term", left.alias("bits")).where(F.col("bits") <= most_bits)
 
@@ -200,7 +245,7 @@ def add_disclosing_spans(found: DataFrame, terms: DataFrame, corpus: DataFrame,
 
     word = F.struct(F.col("p.start").alias("start"), F.lit(len(KINDS) - 1).alias("rank"),
                     F.lit(KINDS[-1]).alias("kind"), F.col("p.end").alias("end"))
-    told = (corpus.select(blob_id(F.col(text)).alias("_blob"), F.explode(places(F.col(text))).alias("p"))
+    told = stage_table(corpus.select(blob_id(F.col(text)).alias("_blob"), F.explode(places(F.col(text))).alias("p"))
             .join(terms.select(F.col("term").alias("_term"), F.col("bits").alias("_bits")),
                   F.col("p.term") == F.col("_term"))
             .groupBy("_blob").agg(F.collect_set(word).alias("_words"),

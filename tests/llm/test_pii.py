@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -75,3 +78,52 @@ def test_spans_are_counted_by_kind(spark):
 
 def test_no_rows(spark):
     assert pii.sanitise(frame(spark, [])).count() == 0
+
+
+def plain_terms(texts):
+    """Words that disclose an entity, counted over the different texts one by one."""
+    near, uses = Counter(), Counter()
+    for text in set(texts):
+        found = spans(text)
+        words = [m for m in re.finditer(r"[^\W_]{2,}", text)]
+        free = lambda m: all(m.end() <= s or m.start() >= e for s, _, e in found)
+        pairs = set()
+        for start, _, end in found:
+            sides = ([m for m in words if m.end() <= start][::-1], [m for m in words if m.start() >= end])
+            for side in sides:
+                long = 0
+                for m in side[:pii.MOST]:
+                    pairs |= {(text[start:end].lower(), m[0].lower())} if free(m) else set()
+                    long += len(m[0]) >= pii.LONG
+                    if long == pii.WINDOW:
+                        break
+        near.update(pairs)
+        uses.update({m[0].lower() for m in words})
+    together = {}
+    for (_, term), n in near.items():
+        together[term] = max(n, together.get(term, 0))
+    return {t for t, n in together.items()
+            if math.log2((uses[t] + 2 * pii.PRIOR) / (n + pii.PRIOR)) <= pii.GENERALISE_BITS}
+
+
+def test_disclosing_words_match_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(pii, "FEW", 2)
+    rng = random.Random(3)
+    names = [f"{rng.choice(['ann', 'theology', 'stone'])}{i}x{'y' * rng.choice([0, 3, 60])}" for i in range(40)]
+    texts = []
+    for i in range(150):  # made-up addresses, each among a few names and common words
+        who = rng.randrange(12)
+        words = [names[who * 3 + rng.randrange(3)], "of", "to"] * rng.choice([1, 2]) + rng.choices(names, k=rng.choice([0, 0, 2]))
+        rng.shuffle(words)
+        texts.append(" ".join([*words, f"user{who}@mail.example.org", *rng.choices(["river", *names[:5]], k=3)]))
+    texts += texts[:30] + ["to of river"] * 3
+    df = frame(spark, list(enumerate(texts)))
+    found = pii.find_personal(df)
+    got = {r["term"] for r in pii.disclosing_terms(found, df).collect()}
+    assert got == plain_terms(texts) and len(got) > 5
+
+
+def test_window_counts_words_not_characters():
+    text = f"theology {'a' * 150} {'b' * 150} user@mail.example.org {'c' * 300} harvest"
+    terms = {p["term"] for p in pii.words_near(text, pii.find_entities(text))}
+    assert terms == {"theology", "a" * 150, "b" * 150, "c" * 300, "harvest"}
