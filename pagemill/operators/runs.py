@@ -87,7 +87,7 @@ def upsert_records(image_records: DataFrame, records: DataFrame, ingest_runs: Da
     For every non-null new item id the last new record by (run start, run,
     page, hit) replaces all rows; existing rows of other or null ids stay,
     repeats included; new records with a null id are added.  Write the result
-    back with :func:`pagemill.sinks.records.replace_table`."""
+    with :func:`pagemill.sinks.versions.write_version`."""
     runs = ingest_runs.where(F.col("state") == SUCCEEDED).select("run_id", "started_at")
     # The new records feed three branches; they are materialised once.
     new = stage(records.join(runs, "run_id").select("run_id", "page_id", "hit_index", "started_at",

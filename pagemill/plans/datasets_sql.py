@@ -50,3 +50,17 @@ SELECT b.item_id, b.title, b.description, b.date_created, b.image_href, b.origin
        's3://imgarchive-lake/combined/images/' || b.item_id || b.image_file_extension AS image_s3_url,
        CAST(octet_length(b.image_bytes) AS BIGINT) AS size, sha256(b.image_bytes) AS sha256, i.search_ids
 FROM best b JOIN ids i USING (item_id) WHERE b.rn = 1"""
+
+UPLOAD_CHANGED_OBJECTS = f"""
+WITH {RECORDS},
+{BYTES_ONLY},
+{OBJECTS_ONLY},
+written AS (
+  SELECT o.run_id, o.bucket, o.key, coalesce(o.data, ''::BLOB) AS data,
+         lag(coalesce(o.data, ''::BLOB)) OVER (PARTITION BY o.bucket, o.key ORDER BY r.started_at, o.run_id) AS before
+  FROM objects o JOIN ingest_runs r USING (run_id) WHERE o.valid)
+SELECT w.run_id, w.bucket, w.key, CAST(octet_length(w.data) AS BIGINT) AS size,
+       CASE WHEN w.before IS NOT NULL THEN w.before <> w.data
+            ELSE NOT EXISTS (SELECT 1 FROM stored_objects s WHERE s.bucket = w.bucket AND s.key = w.key
+                             AND s.size = octet_length(w.data) AND s.etag = md5(w.data)) END AS uploaded
+FROM written w"""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.operators import approx, items, records, runs
+from pagemill.operators import approx, hits, items, records, responses, runs
+from pagemill.session import scratch_path, stage_table
+from pagemill.sinks.records import publish_versions, write_records, write_table
+from pagemill.sinks.versions import Version, write_version
 from pagemill.sources import captured
 
 
@@ -13,9 +18,21 @@ def search_records(spark: SparkSession, root: str) -> DataFrame:
     return records.search_records(captured.page_responses(spark, root), captured.ingest_runs(spark, root))
 
 
-def write_search_records(spark: SparkSession, root: str) -> DataFrame:
-    return records.write_search_records(captured.page_responses(spark, root),
-                                        captured.ingest_runs(spark, root))
+def write_search_records(spark: SparkSession, root: str, store_uri: str | None = None) -> DataFrame:
+    """Parse every run's pages into records, publish those of each dataset
+    root's latest run and return all of them.
+
+    Unreadable pages and rejected hits go to ``quarantine`` below the work
+    folder.  Without ``store_uri`` the datasets are stored there too."""
+    work_dir = scratch_path(spark, "records")
+    answers, settings = captured.page_responses(spark, root), captured.ingest_runs(spark, root)
+    found = stage_table(records.write_search_records(answers, settings))
+    latest = runs.latest_run(settings, "target_root").select("run_id", "target_root")
+    write_records(found.join(latest, "run_id"), store_uri or f"folder:{work_dir}/store",
+                  [r.target_root for r in latest.collect()])
+    write_table(responses.quarantine_malformed_pages(answers), f"{work_dir}/quarantine/pages")
+    write_table(hits.quarantine_malformed_hits(answers), f"{work_dir}/quarantine/hits")
+    return found
 
 
 def count_search_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +61,25 @@ def records_folder_contents(spark: SparkSession, root: str) -> DataFrame:
     return runs.records_folder_contents(search_records(spark, root), captured.ingest_runs(spark, root))
 
 
-def upsert_records_into_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return runs.upsert_records(captured.image_records(spark, root), search_records(spark, root),
-                               captured.ingest_runs(spark, root))
+def upsert_records_into_dataset(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge new records into the existing ones, make the result the current
+    version of ``table`` (by default below the session's checkpoint folder) in
+    one commit, and return its rows with their ``source``."""
+    merged = stage_table(runs.upsert_records(captured.image_records(spark, root), search_records(spark, root),
+                                             captured.ingest_runs(spark, root)))
+    write_version(merged.drop("source"), table or scratch_path(spark, "image-records"))
+    return merged
+
+
+def publish_dataset_versions(spark: SparkSession, root: str, store_uri: str | None = None,
+                             write: Callable[[DataFrame, str, str], Version] = write_version) -> DataFrame:
+    """Publish every run's records, in the order the runs started, each as a
+    new version of its dataset, and report what readers find after each."""
+    staged = scratch_path(spark, "records-by-run")
+    found = search_records(spark, root)
+    found.write.partitionBy("run_id").parquet(staged)
+    return publish_versions(spark.read.schema(found.schema).parquet(staged), captured.ingest_runs(spark, root),
+                            store_uri or f"folder:{scratch_path(spark, 'store')}", write)
 
 
 def approx_description_length_quantiles(spark: SparkSession, root: str) -> DataFrame:

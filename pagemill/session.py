@@ -41,17 +41,18 @@ def runs_locally(master: str) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Only when the setting is unset in a local session, as in tests, is a
-    fresh local folder created and recorded in the session; on a cluster the
-    executors could not share it, so an unset folder is an error there."""
+    Only when neither the setting nor the context names one in a local
+    session, as in tests, is a fresh local folder created; on a cluster the
+    executors could not share it, so that is an error there."""
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not runs_locally(spark.sparkContext.master):
+        root = context.getCheckpointDir() if runs_locally(context.master) else None
+        if not root and not runs_locally(context.master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
-        root = tempfile.mkdtemp(prefix="pagemill-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = root or tempfile.mkdtemp(prefix="pagemill-checkpoint-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -63,8 +64,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def local_path(uri: str) -> str | None:
     """The file-system path of a ``file:`` URI or a plain path, else None."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return os.path.abspath(uri[len("file:"):].replace("///", "/", 1))
     if "://" in uri:
         return None
     return os.path.abspath(uri)
