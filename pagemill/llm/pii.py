@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate, islice
 from zlib import crc32
@@ -178,7 +179,8 @@ def _uses(together: DataFrame, corpus: DataFrame, most_bits: float) -> DataFrame
     A task stops listing the texts with a word as soon as it alone has seen too
     many, so common words do not weigh on the network."""
     choose, often = _chooser(together), _chooser(together.where(F.col("together") > FEW))
-    limit = 2 ** most_bits * (FEW + PRIOR)
+    most = together.agg(F.max("together")).first()[0] or 0
+    limit, high_limit = (2 ** most_bits * (n + PRIOR) for n in (FEW, most))
 
     def rows(pairs: list[tuple[str, str | None]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)],
@@ -186,13 +188,19 @@ def _uses(together: DataFrame, corpus: DataFrame, most_bits: float) -> DataFrame
 
     def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, set[str] | None] = {}
+        seen, listed = set(), Counter()
         for batch in batches:
             now = []
             for blob, text in zip(batch["blob"].to_pylist(), batch["text"]):
+                if blob in seen:
+                    continue
+                seen.add(blob)
                 text = text.as_py() or ""
-                listed = {w.lower() for w in often(text)}
-                now += [(term, blob) for term in listed]
-                for term in {w.lower() for w in choose(text)} - listed:
+                frequent = {w.lower() for w in often(text)}
+                listed.update(frequent)
+                now += [(term, blob) for term in frequent if listed[term] <= high_limit]
+                now += [(term, None) for term in frequent if high_limit < listed[term] <= high_limit + 1]
+                for term in {w.lower() for w in choose(text)} - frequent:
                     texts = held.setdefault(term, set())
                     if texts is not None:
                         texts.add(blob)
