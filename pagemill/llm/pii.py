@@ -41,8 +41,10 @@ MOST = 4 * WINDOW
 PRIOR = 0.25
 #: Remaining bits up to which a word is generalised, and up to which it is removed.
 GENERALISE_BITS, REMOVE_BITS = 0.5, 0.1
-#: A word that this many texts at most have near one entity is no longer counted once too many texts hold it.
-FEW = 8
+#: Words whose numbers of texts a task gathers before it sends them on.
+MOST_COUNTED = 1 << 20
+#: The bits of a hash that make a number of 0 or more.
+PLACES = (1 << 63) - 1
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -172,46 +174,46 @@ def _chooser(terms: DataFrame) -> Callable[[str], set[str]]:
     return choose
 
 
-def _uses(together: DataFrame, corpus: DataFrame, most_bits: float) -> DataFrame:
-    """How many different texts hold each ``term`` of ``together``, left out
-    where that is too many for it to disclose anything.
+def _uses(together: DataFrame, corpus: DataFrame) -> DataFrame:
+    """How many different texts hold each ``term`` of ``together``.
 
-    A task stops listing the texts with a word as soon as it alone has seen too
-    many, so common words do not weigh on the network."""
-    choose, often = _chooser(together), _chooser(together.where(F.col("together") > FEW))
-    most = together.agg(F.max("together")).first()[0] or 0
-    limit, high_limit = (2 ** most_bits * (n + PRIOR) for n in (FEW, most))
+    A text that occurs once is counted within its task, so a task sends one
+    number for each word.  Only texts that may be repeated send their words
+    themselves, which are then counted once for all copies."""
+    choose = _chooser(together)
+    copies = (corpus.groupBy(F.xxhash64("blob").bitwiseAND(F.lit(PLACES)).alias("place"))
+              .agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    repeated = corpus.sparkSession.sparkContext.broadcast(build_bitmap(copies, F.col("place")).tobytes())
 
-    def rows(pairs: list[tuple[str, str | None]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)],
-                                          names=["term", "blob"])
+    def rows(terms: list[str], uses: list[int], blobs: list[str | None]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(uses, pa.int64()),
+                                           pa.array(blobs, pa.string())], names=["terms", "uses", "blob"])
 
-    def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, set[str] | None] = {}
-        seen, listed = set(), Counter()
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, uses, sent = repeated.value, Counter(), set()
         for batch in batches:
-            now = []
-            for blob, text in zip(batch["blob"].to_pylist(), batch["text"]):
-                if blob in seen:
+            copied = []
+            for place, blob, text in zip(batch["place"].to_pylist(), batch["blob"].to_pylist(), batch["text"]):
+                if blob in sent:
                     continue
-                seen.add(blob)
-                text = text.as_py() or ""
-                frequent = {w.lower() for w in often(text)}
-                listed.update(frequent)
-                now += [(term, blob) for term in frequent if listed[term] <= high_limit]
-                now += [(term, None) for term in frequent if high_limit < listed[term] <= high_limit + 1]
-                for term in {w.lower() for w in choose(text)} - frequent:
-                    texts = held.setdefault(term, set())
-                    if texts is not None:
-                        texts.add(blob)
-                        if len(texts) > limit:
-                            held[term] = None
-            yield rows(now)
-        yield rows([(term, blob) for term, texts in held.items() for blob in (texts or [None])])
-
-    return (corpus.mapInArrow(list_texts, "term string, blob string").dropDuplicates(["term", "blob"])
-            .groupBy("term").agg(F.count("*").alias("uses"), F.bool_or(F.isnull("blob")).alias("_common"))
-            .where(~F.col("_common")).drop("_common"))
+                terms = {w.lower() for w in choose(text.as_py() or "")}
+                if bits[place % BITS >> 3] >> (place & 7) & 1:
+                    sent.add(blob)
+                    copied.append((" ".join(sorted(terms)), blob))
+                else:
+                    uses.update(terms)
+            yield rows([terms for terms, _ in copied], [1] * len(copied), [blob for _, blob in copied])
+            if len(uses) > MOST_COUNTED:
+                yield rows(list(uses), list(uses.values()), [None] * len(uses))
+                uses.clear()
+        yield rows(list(uses), list(uses.values()), [None] * len(uses))
+
+    counted = (corpus.withColumn("place", F.xxhash64("blob").bitwiseAND(F.lit(PLACES)))
+               .mapInArrow(count_texts, "terms string, uses bigint, blob string")
+               .groupBy("blob", "terms").agg(F.sum("uses").alias("uses"))
+               .withColumn("uses", F.when(F.col("blob").isNull(), F.col("uses")).otherwise(1)))
+    return (counted.select(F.explode(F.split("terms", " ")).alias("term"), "uses")
+            .groupBy("term").agg(F.sum("uses").alias("uses")))
 
 
 def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text",
@@ -224,7 +226,7 @@ def disclosing_terms(found: DataFrame, corpus: DataFrame, text: str = "text",
     near = found.where(F.size("near") > 0).select("blob", "near").dropDuplicates(["blob"])
     together = stage(near.select(F.explode("near").alias("n")).groupBy("n.entity", "n.term")
                      .agg(F.count("*").alias("together")).groupBy("term").agg(F.max("together").alias("together")))
-    uses = _uses(together, corpus.select(blob_id(F.col(text)).alias("blob"), F.col(text).alias("text")), most_bits)
+    uses = _uses(together, corpus.select(blob_id(F.col(text)).alias("blob"), F.col(text).alias("text")))
     left = F.greatest(F.lit(0.0), F.log2((F.col("uses") + 2 * PRIOR) / (F.col("together") + PRIOR)))
     return together.join(uses, "term").select("term", left.alias("bits")).where(F.col("bits") <= most_bits)
 

@@ -107,7 +107,7 @@ def plain_terms(texts):
 
 
 def test_disclosing_words_match_a_plain_count(spark, monkeypatch):
-    monkeypatch.setattr(pii, "FEW", 2)
+    monkeypatch.setattr(pii, "MOST_COUNTED", 20)
     rng = random.Random(3)
     names = [f"{rng.choice(['ann', 'theology', 'stone'])}{i}x{'y' * rng.choice([0, 3, 60])}" for i in range(40)]
     texts = []
