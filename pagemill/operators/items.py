@@ -5,9 +5,11 @@ Item ids compare exactly (case and blanks matter); null ids never match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagemill.session import stage_table
+
 
 def dedupe_hits_by_item(parsed: DataFrame) -> DataFrame:
     """The current version of every item: its latest occurrence by
@@ -87,3 +89,46 @@ def duplicate_records_report(image_records: DataFrame) -> DataFrame:
                     F.countDistinct(whole).alias("distinct_rows"),
                     F.countDistinct("title").alias("titles")))
     return grouped.where(F.col("rows") >= 2)
+
+
+REVISED_COLUMNS = ["title", "description", "date_created", "image_href"]
+
+
+def track_record_revisions(parsed: DataFrame, image_records: DataFrame) -> DataFrame:
+    """Every revision of every item's values with the time it held.
+
+    ``parsed`` holds parsed hits with ``fetched_at``; ``image_records`` is the
+    state before all of them, so its revisions have no ``valid_from``, and
+    each ends with the first hit that has other values.
+
+    Hits are compared with the one before first within each day, then across
+    days among those left, so an item that is returned all the time never
+    lands in one task with all its hits."""
+    values = F.struct(*REVISED_COLUMNS)
+    hits = (parsed.where(F.col("item_id").isNotNull())
+            .select("item_id", "fetched_at", "response_id", "hit_index", values.alias("_values"),
+                    F.to_date("fetched_at").alias("_day")))
+    in_order = ["fetched_at", "response_id", "hit_index"]
+
+    def changes(rows: DataFrame, *keys: str) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*in_order)
+        return (rows.withColumn("_n", F.row_number().over(window))
+                .withColumn("_before", F.lag("_values").over(window))
+                .where((F.col("_n") == 1) | ~F.col("_values").eqNullSafe(F.col("_before"))))
+
+    begun = changes(changes(hits, "item_id", "_day"), "item_id")
+    found = begun.select("item_id", F.col("fetched_at").alias("valid_from"),
+                         F.lead("fetched_at").over(Window.partitionBy("item_id").orderBy(*in_order)).alias("valid_to"),
+                         "_values", (F.col("_n") == 1).alias("_first"))
+    found = stage_table(found)
+    first = found.where("_first").select("item_id", "valid_from", "valid_to", F.col("_values").alias("_found"))
+    held = (image_records.where(F.col("item_id").isNotNull()).select("item_id", values.alias("_values")).distinct())
+    same = F.col("_values").eqNullSafe(F.col("_found"))
+    before = held.join(first, "item_id", "left").select(
+        "item_id", F.lit(None).cast("timestamp").alias("valid_from"),
+        F.when(same, F.col("valid_to")).otherwise(F.col("valid_from")).alias("valid_to"), "_values")
+    known = held.select(F.col("item_id").alias("_item"), F.col("_values").alias("_held"))
+    later = found.join(known, F.col("_first") & (F.col("item_id") == F.col("_item"))
+                       & F.col("_values").eqNullSafe(F.col("_held")), "left_anti")
+    return (before.unionByName(later.drop("_first"))
+            .select("item_id", "valid_from", "valid_to", *[F.col(f"_values.{c}").alias(c) for c in REVISED_COLUMNS]))

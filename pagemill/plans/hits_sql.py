@@ -68,3 +68,32 @@ SELECT item_id,
        list_filter(['title', 'description', 'image_href'], lambda c, i: [dt, dd, dh][i]) AS changed,
        new_title, new_image_href
 FROM d WHERE dt OR dd OR dh"""
+
+TRACK_RECORD_REVISIONS = f"""
+WITH {HITS},
+seen AS (
+  SELECT item_id, fetched_at, response_id, hit_index, date_created AT TIME ZONE 'UTC' AS date_created,
+         title, description, image_href
+  FROM parsed WHERE item_id IS NOT NULL),
+marked AS (
+  SELECT *, hash(title, description, date_created, image_href) AS h,
+         row_number() OVER w AS n, lag(hash(title, description, date_created, image_href)) OVER w AS before
+  FROM seen WINDOW w AS (PARTITION BY item_id ORDER BY fetched_at, response_id, hit_index)),
+begun AS (
+  SELECT item_id, n = 1 AS is_first, fetched_at AS valid_from, title, description, date_created, image_href,
+         lead(fetched_at) OVER (PARTITION BY item_id ORDER BY fetched_at, response_id, hit_index) AS valid_to
+  FROM marked WHERE n = 1 OR h <> before),
+held AS (
+  SELECT DISTINCT item_id, title, description, date_created, image_href FROM image_records WHERE item_id IS NOT NULL),
+held_marked AS (
+  SELECT h.*, b.valid_from AS first_from, b.valid_to AS first_to,
+         h.title IS NOT DISTINCT FROM b.title AND h.description IS NOT DISTINCT FROM b.description
+         AND h.date_created IS NOT DISTINCT FROM b.date_created AND h.image_href IS NOT DISTINCT FROM b.image_href
+         AND b.item_id IS NOT NULL AS same
+  FROM held h LEFT JOIN begun b ON b.item_id = h.item_id AND b.is_first)
+SELECT item_id, NULL AS valid_from, CASE WHEN same THEN first_to ELSE first_from END AS valid_to,
+       title, description, date_created, image_href
+FROM held_marked
+UNION ALL
+SELECT item_id, valid_from, valid_to, title, description, date_created, image_href
+FROM begun b WHERE NOT (is_first AND EXISTS (SELECT 1 FROM held_marked h WHERE h.same AND h.item_id = b.item_id))"""

@@ -23,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "pagemill",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               # Lets filters on the search API's pages choose the requests.
+               .config("spark.sql.python.filterPushdown.enabled", "true")
                # Stream state (seen ids, chosen downloads) can outgrow the heap; keep it in RocksDB.
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
