@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.llm.license_texts import known_texts
+from pagemill.session import stage_table
 
 #: Spellings that mean the same in a license, once punctuation is gone.
 SPELLINGS = [
@@ -78,7 +79,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
 
     ``known`` has ``digest`` and ``license``.  A null, empty or
     punctuation-only text matches nothing.  Rows with one key are one
-    document.  Other columns are ignored."""
+    document.  Other columns are ignored.
+
+    The known digests are staged as a table, so that Spark knows their size.
+    While they are few enough to broadcast, lines that match none are dropped
+    before any shuffle."""
+    known = stage_table(known.where(F.col("digest") != F.sha2(F.lit(""), 256)).select("digest", "license"))
     unit = F.struct
     lines = (docs.select(F.col(key).alias("_key"), canonical_lines(F.col(text)).alias("_lines"))
              .select("_key", F.explode(F.concat(
@@ -86,8 +92,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
                  F.transform("_lines", lambda x: unit(F.lit(False).alias("whole"),
                                                       F.sha2(same_spelling(x), 256).alias("digest"))))).alias("unit"))
              .select("_key", "unit.whole", "unit.digest"))
-    return (lines.join(known.where(F.col("digest") != F.sha2(F.lit(""), 256)).select("digest", "license"),
-                       "digest", "left")
+    return (lines.join(known, "digest", "left")
             .where(F.col("whole") | F.col("license").isNotNull())
             .groupBy("_key")
             .agg(F.max(F.when(F.col("whole"), F.col("digest"))).alias("digest"),
