@@ -2,11 +2,11 @@
 
 The records are a static table, taken when the stream starts: pages must be
 captured before the downloads they lead to are read.  Each object URL of a run
-has one chosen record (its smallest page and hit).  Downloads stream in; the state keeps,
-per (run, object URL), only the id of the preferred download seen so far
-(URL equal to the record's image URL, then latest fetch, then larger id), so
-image bytes never enter the state store.  When a micro-batch changes a
-choice, the decision is logged; the final objects are the latest decisions
+has one chosen record (its smallest page and hit).  Downloads stream in; of those
+for one object URL of a run, the preferred one (URL equal to the record's image
+URL, then latest fetch, then larger id) is chosen.  When a micro-batch changes a
+choice, the decision is logged with its rank, which later micro-batches have to
+beat; the log holds no image bytes.  The final objects are the latest decisions
 whose outcome is kept.  Runs can claim the same key: the store holds the bytes
 of the latest run that has an object for it, in whatever order downloads land.
 If that run's choice turns into a failed download, the next latest run's
@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 
 from pagemill.functions import content, outcomes, urls
 from pagemill.operators import records as record_ops
-from pagemill.session import scratch_path, stage
+from pagemill.session import scratch_path, stage_table
 from pagemill.sinks.objects import register, write_objects
 from pagemill.sources import captured
-from pagemill.streaming.common import latest_per_key, run_until_caught_up, write_batch
+from pagemill.streaming.common import BATCH_COLUMN, batch_path, latest_per_key, run_until_caught_up, write_batch
 
 OBJECTS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("s3_url", T.StringType()),
                         T.StructField("size", T.LongType()), T.StructField("sha256", T.StringType())])
@@ -41,27 +41,6 @@ def chosen_records(records: DataFrame) -> DataFrame:
             .where(F.col("item_id").isNotNull()))
 
 
-_CANDIDATE = ("run_id long, s3_url string, download_id long, matches boolean, fetched_micros long, "
-              "status int, error string, body binary")
-_CHOICE_STATE = "matches boolean, fetched_micros long, download_id long"
-
-
-def _keep_better_choice(key, batches, state):
-    """Per (run, object URL): emit the batch's best download when it beats
-    the choice kept in state; only the rank and id are kept, never bytes."""
-    import pandas as pd
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["matches", "fetched_micros", "download_id"], ascending=False, kind="stable")
-    best = rows.iloc[0]
-    candidate = (bool(best["matches"]), int(best["fetched_micros"]), int(best["download_id"]))
-    if state.exists:
-        kept = state.get
-        if (bool(kept[0]), int(kept[1]), int(kept[2])) >= candidate:
-            return
-    state.update(candidate)
-    yield rows.iloc[[0]]
-
-
 def object_data() -> Column:
     """The bytes a download stores: its body, nothing once its retries ran
     out, null if it is not kept."""
@@ -70,6 +49,21 @@ def object_data() -> Column:
             .when(outcome == outcomes.RETRIES_EXHAUSTED, F.lit(bytearray(b""))))
 
 
+def best_downloads(downloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Per run and object URL of ``chosen`` records, the preferred download
+    with its ``rank`` and what it stores, without the bytes."""
+    matches = F.coalesce(F.col("url") == F.col("image_href"), F.lit(False)).alias("matches")
+    ranked = (downloads.select("run_id", "item_id", "download_id", "url", "fetched_at",
+                               outcomes.asset_outcome(F.col("status"), F.col("error")).alias("asset_outcome"),
+                               content.byte_length(object_data()).alias("size"),
+                               content.sha256_hex(object_data()).alias("sha256"))
+              .join(chosen, ["run_id", "item_id"])
+              .withColumn("rank", F.struct(matches, "fetched_at", "download_id")))
+    best = F.max_by(F.struct("download_id", "asset_outcome", "size", "sha256", "rank"), "rank")
+    return ranked.groupBy("run_id", "s3_url").agg(best.alias("_b")).select(
+        "run_id", "s3_url", "_b.*", urls.object_bucket(F.col("s3_url")).alias("bucket"))
+
+
 def key_owners(decisions: DataFrame, starts: DataFrame) -> DataFrame:
     """``s3_url``, ``run_id`` and ``download_id`` of the object each URL
     holds: that of the run started last among those that keep one."""
@@ -86,16 +80,10 @@ def objects_writer(spark: SparkSession, root: str, store_uri: str, out_dir: str,
     register(spark)  # here, as the sessions of micro-batches take over the formats of this one
     runs = captured.ingest_runs(spark, root)
     # Staged once, so that micro-batches do not parse the pages again.
-    chosen = stage(chosen_records(record_ops.search_records(captured.page_responses(spark, root), runs)))
+    chosen = stage_table(chosen_records(record_ops.search_records(captured.page_responses(spark, root), runs)))
     starts = runs.groupBy("run_id").agg(F.max("started_at").alias("run_started"))
-    downloads = captured.read_stream(spark, root, "asset_responses", max_files_per_trigger).dropDuplicates(
-        ["download_id"])
-    candidates = (downloads.join(chosen, ["run_id", "item_id"])
-                  .select("run_id", "s3_url", "download_id",
-                          F.coalesce(F.col("url") == F.col("image_href"), F.lit(False)).alias("matches"),
-                          F.unix_micros("fetched_at").alias("fetched_micros"), "status", "error", "body"))
-    changed = candidates.groupBy("run_id", "s3_url").applyInPandasWithState(
-        _keep_better_choice, _CANDIDATE, _CHOICE_STATE, "update", "NoTimeout")
+    downloads = captured.read_stream(spark, root, "asset_responses", max_files_per_trigger)
+    log = f"{out_dir}/decisions"
     safe = F.lit(not store_uri.startswith("folder:")) | urls.unsafe_key_reason(F.col("s3_url")).isNull()
 
     def store(owned: DataFrame) -> None:
@@ -103,26 +91,28 @@ def objects_writer(spark: SparkSession, root: str, store_uri: str, out_dir: str,
                                                urls.object_key(F.col("s3_url")).alias("key"), "data"), store_uri)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decisions = batch.select(
-            "run_id", "s3_url", "download_id",
-            outcomes.asset_outcome(F.col("status"), F.col("error")).alias("asset_outcome"),
-            urls.object_bucket(F.col("s3_url")).alias("bucket"), object_data().alias("data")).persist()
-        write_batch(decisions.select("run_id", "s3_url", "download_id", "asset_outcome", "bucket",
-                                     content.byte_length(F.col("data")).alias("size"),
-                                     content.sha256_hex(F.col("data")).alias("sha256")),
-                    f"{out_dir}/decisions", batch_id)
-        current = latest_per_key(spark.read.parquet(f"{out_dir}/decisions"), ["run_id", "s3_url"])
-        owners = stage(key_owners(current.join(decisions.select("s3_url"), "s3_url", "left_semi"), starts))
-        store(decisions.join(owners, ["run_id", "s3_url", "download_id"]))
+        best = best_downloads(batch, chosen)
+        if batch_id:
+            # A batch that runs again after a failure must not meet its own decisions.
+            kept = (spark.read.parquet(log).where(F.col(BATCH_COLUMN) < batch_id)
+                    .groupBy("run_id", "s3_url").agg(F.max("rank").alias("_kept")))
+            best = (best.join(kept, ["run_id", "s3_url"], "left")
+                    .where(F.col("_kept").isNull() | (F.col("rank") > F.col("_kept"))).drop("_kept"))
+        write_batch(best, log, batch_id)
+        decisions = spark.read.schema(best.schema).parquet(batch_path(log, batch_id))
+        current = latest_per_key(spark.read.parquet(log), ["run_id", "s3_url"])
+        owners = stage_table(key_owners(current.join(decisions.select("s3_url"), "s3_url", "left_semi"), starts))
+        owned = stage_table(decisions.join(owners, ["run_id", "s3_url", "download_id"]).select("s3_url", "download_id"))
+        store(batch.select("download_id", object_data().alias("data")).join(owned, "download_id")
+              .dropDuplicates(["s3_url"]))
         # A choice that failed may have replaced a stored one: put back what the URL's owner downloaded earlier.
         failed = decisions.where(~outcomes.asset_kept(F.col("asset_outcome"))).select("s3_url")
-        lost = stage(owners.join(failed, "s3_url", "left_semi").select("s3_url", "download_id"))
+        lost = stage_table(owners.join(failed, "s3_url", "left_semi").select("s3_url", "download_id"))
         if not lost.isEmpty():
             earlier = captured.asset_responses(spark, root).select("download_id", object_data().alias("data"))
             store(earlier.join(lost, "download_id").dropDuplicates(["s3_url"]))
-        decisions.unpersist()
 
-    return changed.writeStream.outputMode("update").foreachBatch(write)
+    return downloads.writeStream.foreachBatch(write)
 
 
 def objects_from_downloads(spark: SparkSession, root: str, store_uri: str, out_dir: str, checkpoint: str,

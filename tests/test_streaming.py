@@ -14,6 +14,7 @@ from pagemill.operators import hits as hit_ops
 from pagemill.plans import assets as asset_jobs
 from pagemill.sources import captured
 from pagemill.streaming import counts, downloads, objects, progress, records
+from pagemill.streaming.common import start
 from tests import brute
 
 STATIC = ["searches", "ingest_runs", "stored_objects", "image_records"]
@@ -157,6 +158,15 @@ def test_objects_from_downloads(spark, data_dir, landing, tmp_path):
         assert (len(stored), hashlib.sha256(stored).hexdigest()) == (row.size, row.sha256)
 
 
+def test_choices_of_objects_need_no_state_for_each_url(spark, data_dir, tmp_path):
+    writer = objects.objects_writer(spark, os.path.join(data_dir, "sf0.001"), f"folder:{tmp_path / 'store'}",
+                                    str(tmp_path / "out"))
+    query = start(writer, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+    assert objects.final_objects(spark, str(tmp_path / "out")).count() > 0
+
+
 def test_a_url_belongs_to_the_latest_run_that_keeps_an_object(spark):
     decisions = spark.createDataFrame(
         [(1, "s3://b/x", 10, "ok", "b"), (2, "s3://b/x", 20, "ok", "b"), (3, "s3://b/x", 30, "transport_error", "b"),
@@ -206,7 +216,6 @@ def test_lateness_state_carries_across_micro_batches(spark, data_dir, tmp_path):
 
 
 def test_progress_follows_files_while_running(spark, data_dir, tmp_path):
-    from pagemill.streaming.common import start
     source = os.path.join(data_dir, "sf0.01")
     root = tmp_path / "landing"
     root.mkdir()
