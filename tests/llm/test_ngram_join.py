@@ -76,3 +76,14 @@ def test_odd_rows(spark):
     got = sorted(((r[0] or 0, r[1], r[2]) for r in ngram_join.similar_documents(frame(spark, rows)).collect()))
     assert got == [(0, 2, 5), (1, 0, 1), (2, 0, 2), (3, 0, 3), (5, 2, 5), (5, 2, 5), (6, 1, 6)]
     assert ngram_join.similar_documents(frame(spark, [])).count() == 0
+
+
+def test_few_ngrams_of_many_count_as_shared(spark, monkeypatch):
+    """The bitmap grows with the shared n-grams, so that others rarely fall on their bits."""
+    monkeypatch.setattr(ngram_join, "BITS", 1 << 12)
+    rng = random.Random(3)
+    text = lambda: " ".join(str(rng.randrange(10 ** 9)) for _ in range(2000))
+    twice, once = [text() for _ in range(10)], [text() for _ in range(10)]
+    shared, common = ngram_join._common_ngrams(frame(spark, list(enumerate(twice + twice + once))).select("text"))
+    alone = [ngram_join.in_order(ngram_join.ngram_set(t), shared, common)[1] for t in twice + once]
+    assert alone[:10] == [0] * 10 and min(alone[10:]) > 900
