@@ -30,12 +30,12 @@ def ok_page_answers(answers: DataFrame) -> DataFrame:
 
 def parse_batch(batch: DataFrame, ingest_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, malformed pages, malformed hits) of one batch of answers."""
-    envelope = env.body_variant(F.col("body"))
-    # The body is parsed once; the explode comes in its own projection.
-    checked = batch.select("response_id", "run_id", "page_id",
-                           env.envelope_problem(envelope).alias("reason"),
-                           F.octet_length("body").cast("bigint").alias("size"),
-                           env.items(envelope).alias("_items"))
+    # Columns of their own, so that the body is parsed once; the explode comes in its own projection.
+    parsed = (batch.withColumn("_env", env.body_variant(F.col("body")))
+              .withColumn("_items", env.items(F.col("_env"))))
+    checked = parsed.select("response_id", "run_id", "page_id",
+                            env.envelope_problem(F.col("_env"), F.col("_items")).alias("reason"),
+                            F.octet_length("body").cast("bigint").alias("size"), "_items")
     bad_pages = checked.where(F.col("reason").isNotNull()).select("response_id", "run_id", "page_id", "reason", "size")
     exploded = (checked.where(F.col("reason").isNull())
                 .select("response_id", "run_id", "page_id", F.posexplode("_items").alias("hit_index", "item")))
